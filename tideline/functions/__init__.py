@@ -5,8 +5,10 @@ from tideline.functions.exprs import (
     clamp,
     first_digit,
     great_circle_km,
+    greatest_strict,
     is_blank,
     ladder,
+    least_strict,
     lookup,
     norm_text,
     safe_div,
@@ -16,6 +18,6 @@ from tideline.functions.exprs import (
 )
 
 __all__ = [
-    "age_years", "clamp", "first_digit", "great_circle_km", "is_blank", "ladder",
+    "age_years", "clamp", "first_digit", "great_circle_km", "greatest_strict", "is_blank", "ladder", "least_strict",
     "lookup", "norm_text", "safe_div", "to_flag", "try_date", "uniform_hash",
 ]

@@ -106,3 +106,21 @@ def uniform_hash(seed: int, *cols: str | Column) -> Column:
     """
     h = F.xxhash64(F.lit(seed), *[col_(c) for c in cols])
     return F.pmod(h, F.lit(1 << 53)).cast("double") / F.lit(float(1 << 53))
+
+
+def least_strict(*cols) -> Column:
+    """least() that is null when any input is null (Spark's least skips nulls)."""
+    cs = [col_(c) if not isinstance(c, (int, float)) else F.lit(c) for c in cols]
+    any_null = cs[0].isNull()
+    for c in cs[1:]:
+        any_null = any_null | c.isNull()
+    return F.when(any_null, None).otherwise(F.least(*cs))
+
+
+def greatest_strict(*cols) -> Column:
+    """greatest() that is null when any input is null (Spark's greatest skips nulls)."""
+    cs = [col_(c) if not isinstance(c, (int, float)) else F.lit(c) for c in cols]
+    any_null = cs[0].isNull()
+    for c in cs[1:]:
+        any_null = any_null | c.isNull()
+    return F.when(any_null, None).otherwise(F.greatest(*cs))

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tideline.functions import clamp, lookup, norm_text
+from tideline.functions import clamp, greatest_strict, least_strict, lookup, norm_text
 from tideline.operators import first_delivery
 from tideline.sources import read_table
 from tideline.sources.landing import bronze_records
@@ -130,15 +130,15 @@ def economy_health(spark: SparkSession, root: str) -> DataFrame:
 # ----------------------------------------------------------------- matches
 
 def score_matches(matches: DataFrame) -> DataFrame:
-    skill = F.greatest(1 - F.col("skill_spread") / 500.0, F.lit(0.0))
+    skill = greatest_strict(1 - F.col("skill_spread") / 500.0, 0.0)
     q = F.col("queue_time_sec")
-    queue = F.when(q < 3, 0.5).when(q <= 20, 1.0).otherwise(F.greatest(1 - (q - 20) / 60.0, F.lit(0.0)))
-    players = F.least(F.col("player_count") / 100.0, F.lit(1.0))
+    queue = F.when(q < 3, 0.5).when(q <= 20, 1.0).otherwise(greatest_strict(1 - (q - 20) / 60.0, 0.0))
+    players = least_strict(F.col("player_count") / 100.0, 1.0)
     expected = lookup(norm_text("game_mode"), MODE_DURATION_SEC, DEFAULT_DURATION_SEC)
     return matches.select(
         "match_id", "timestamp", "game_title", "region", "game_mode", "skill_spread", "queue_time_sec",
         F.round(0.6 * skill + 0.2 * queue + 0.2 * players, 4).alias("fairness_score"),
-        F.round(F.least(F.col("match_duration_sec") / expected, F.lit(1.0)), 4).alias("completion_rate"),
+        F.round(least_strict(F.col("match_duration_sec") / expected, 1.0), 4).alias("completion_rate"),
         "reported_unfair")
 
 

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tideline.functions import norm_text, uniform_hash
+from tideline.functions import greatest_strict, norm_text, uniform_hash
 from tideline.operators import first_delivery, latest_version
 from tideline.sources import read_table
 
@@ -342,7 +342,7 @@ def enrich_orders(orders: DataFrame, as_of: dt.date = DEFAULT_AS_OF, consumption
     df = orders.withColumn("_cum", F.when(dated, cum))
     consumed = F.round(F.col("_cum") * consumption * F.datediff(F.lit(as_of), F.col("order_date"))).cast("int")
     df = df.withColumn("_consumed", consumed)
-    stock = F.when(dated, F.greatest(F.col("_cum") - F.col("_consumed"), F.lit(0)).cast("int"))
+    stock = F.when(dated, greatest_strict(F.col("_cum") - F.col("_consumed"), 0).cast("int"))
     df = df.withColumn("current_stock", stock)
     rate = F.greatest(F.round(F.col("_cum") * consumption, 2), F.lit(1.0))
     days = F.when(dated, F.round(F.col("current_stock") / rate).cast("int"))
