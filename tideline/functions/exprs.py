@@ -81,8 +81,7 @@ def is_blank(c: str | Column, placeholders: Iterable[str] = ("NONE", "NAN", "NUL
 
 def try_date(c: str | Column) -> Column:
     """Parse yyyy-MM-dd text to a date; unparseable text gives null (ANSI-safe)."""
-    return F.try_to_date(col_(c).cast("string"), F.lit("yyyy-MM-dd")) if hasattr(F, "try_to_date") else \
-        F.to_date(F.try_to_timestamp(col_(c).cast("string"), F.lit("yyyy-MM-dd")))
+    return F.try_to_date(col_(c).cast("string"), "yyyy-MM-dd")
 
 
 def age_years(born: str | Column, at: str | Column) -> Column:
