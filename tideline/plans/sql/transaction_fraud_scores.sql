@@ -20,11 +20,11 @@ WITH t AS (
     coalesce(sec - lag(sec) OVER (PARTITION BY customer_id ORDER BY "timestamp", transaction_id), 86400)::INT AS time_since_last_txn
   FROM f
 ), s AS (
-  SELECT *, round(0.25 * coalesce(device_risk_score, 0) + 0.2 * least(amount / 10000, 1)
+  SELECT *, CASE WHEN amount IS NULL THEN NULL ELSE round(0.25 * coalesce(device_risk_score, 0) + 0.2 * least(amount / 10000, 1)
      + 0.2 * least(velocity_1h / 5.0, 1) + 0.15 * least(distance_from_home / 500, 1)
      + 0.1 * greatest(0, 1 - time_since_last_txn / 300.0)
      + 0.1 * CASE channel WHEN 'Mobile App' THEN 0.3 WHEN 'Web Banking' THEN 0.35 WHEN 'ATM' THEN 0.5
-                          WHEN 'Branch' THEN 0.1 WHEN 'Wire Transfer' THEN 0.7 WHEN 'ACH' THEN 0.4 ELSE 0.3 END, 4) AS fraud_score
+                          WHEN 'Branch' THEN 0.1 WHEN 'Wire Transfer' THEN 0.7 WHEN 'ACH' THEN 0.4 ELSE 0.3 END, 4) END AS fraud_score
   FROM g
 )
 SELECT transaction_id, "timestamp", account_id, customer_id, channel, merchant_category, amount, velocity_1h,
