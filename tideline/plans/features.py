@@ -800,3 +800,8 @@ def feature_summary(matrix: DataFrame) -> DataFrame:
         F.count_if(F.col("v") != 0).alias("non_zero"), F.avg("v").alias("mean"),
         F.avg(F.when(F.col("is_fraud") == 1, F.col("v"))).alias("mean_fraud"),
         F.avg(F.when(F.col("is_fraud") == 0, F.col("v"))).alias("mean_clean"))
+
+
+def materialized_feature_matrix(apps: DataFrame) -> DataFrame:
+    """The feature matrix written once to the checkpoint folder, for jobs that read it many times."""
+    return build_feature_matrix(apps).checkpoint()
