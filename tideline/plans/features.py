@@ -783,7 +783,7 @@ def build_feature_matrix(apps: DataFrame) -> DataFrame:
         seen.update(cols)
         out = out.join(g.select("application_id", *cols), "application_id", "left")
     numeric = [c for c in out.columns if c not in ("application_id", "is_fraud", "fraud_type")]
-    return out.select("application_id", *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in numeric],
+    return out.select("application_id", *[F.nanvl(F.coalesce(F.col(c).cast("double"), F.lit(0.0)), F.lit(0.0)).alias(c) for c in numeric],
                       "is_fraud", "fraud_type")
 
 
