@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import math
+import numbers
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 
@@ -34,7 +36,9 @@ def _same(x, y, tol: float) -> bool:
     y_na = y is None or (not isinstance(y, (list, dict, tuple)) and pd.isna(y))
     if x_na or y_na:
         return x_na and y_na
-    if isinstance(x, (float, int)) and isinstance(y, (float, int)) and not isinstance(x, bool):
+    if hasattr(x, "isoformat") and hasattr(y, "isoformat"):
+        return pd.Timestamp(x) == pd.Timestamp(y)
+    if isinstance(x, numbers.Number) and isinstance(y, numbers.Number) and not isinstance(x, (bool, np.bool_)):
         return math.isclose(float(x), float(y), rel_tol=tol, abs_tol=tol)
     return str(x) == str(y)
 

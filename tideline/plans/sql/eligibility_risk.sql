@@ -1,24 +1,24 @@
--- Yes-answer counts per question group, risk tier and flagged key questions.
-WITH a AS (
-  SELECT application_id, eligibility AS e FROM applications WHERE eligibility IS NOT NULL
-), y AS (
-  SELECT application_id,
-    list_transform(range(10, 87), q -> coalesce(struct_extract(e, 'q' || q::VARCHAR)::BOOLEAN, false)) AS ans
-  FROM a
+-- Yes-answer counts per question group, risk tier and flagged key questions (null answers count as no).
+WITH e AS (SELECT application_id, eligibility.* FROM applications WHERE eligibility IS NOT NULL),
+u AS (
+  SELECT * FROM (UNPIVOT e ON COLUMNS(* EXCLUDE (application_id)) INTO NAME q VALUE ans)
+), a AS (
+  SELECT application_id, CAST(substr(q, 2) AS INTEGER) AS n, coalesce(ans, false) AS yes FROM u
+  UNION ALL
+  SELECT application_id, 0, false FROM e   -- keeps applications whose answers are all null
 )
 SELECT application_id,
-  list_sum(list_transform(range(22, 42), q -> ans[q - 9]::INT))::INT AS criminal_flag_count,
-  list_sum(list_transform(range(42, 56), q -> ans[q - 9]::INT))::INT AS security_flag_count,
-  (list_sum(list_transform(range(10, 22), q -> ans[q - 9]::INT))
-   + list_sum(list_transform(range(67, 79), q -> ans[q - 9]::INT)))::INT AS immigration_flag_count,
-  list_sum(list_transform(range(68, 72), q -> ans[q - 9]::INT))::INT AS fraud_flag_count,
-  (list_sum(list_transform(range(10, 56), q -> ans[q - 9]::INT))
-   + list_sum(list_transform(range(67, 87), q -> ans[q - 9]::INT)))::INT AS total_yes_count,
-  CASE WHEN list_bool_or(list_transform([26, 27, 36, 37, 41, 42, 53], q -> ans[q - 9])) THEN 'CRITICAL'
-       WHEN list_bool_or(list_transform([22, 24, 30, 70, 74], q -> ans[q - 9])) THEN 'HIGH'
-       WHEN list_sum(list_transform(range(10, 16), q -> ans[q - 9]::INT)) > 2 THEN 'MEDIUM'
-       WHEN list_bool_or(list_transform(range(10, 16), q -> ans[q - 9])) THEN 'LOW'
+  count(*) FILTER (WHERE yes AND n BETWEEN 22 AND 41)::INT AS criminal_flag_count,
+  count(*) FILTER (WHERE yes AND n BETWEEN 42 AND 55)::INT AS security_flag_count,
+  count(*) FILTER (WHERE yes AND (n BETWEEN 10 AND 21 OR n BETWEEN 67 AND 78))::INT AS immigration_flag_count,
+  count(*) FILTER (WHERE yes AND n BETWEEN 68 AND 71)::INT AS fraud_flag_count,
+  count(*) FILTER (WHERE yes AND (n BETWEEN 10 AND 55 OR n BETWEEN 67 AND 86))::INT AS total_yes_count,
+  CASE WHEN bool_or(yes AND n IN (26, 27, 36, 37, 41, 42, 53)) THEN 'CRITICAL'
+       WHEN bool_or(yes AND n IN (22, 24, 30, 70, 74)) THEN 'HIGH'
+       WHEN count(*) FILTER (WHERE yes AND n BETWEEN 10 AND 15) > 2 THEN 'MEDIUM'
+       WHEN bool_or(yes AND n BETWEEN 10 AND 15) THEN 'LOW'
        ELSE 'CLEAN' END AS risk_tier,
-  array_to_string(list_filter(list_transform([10, 11, 12, 13, 14, 15, 22, 24, 26, 27, 30, 36, 37, 41, 42, 53, 68, 69, 70, 74, 75, 76],
-        q -> CASE WHEN ans[q - 9] THEN 'q' || q::VARCHAR END), x -> x IS NOT NULL), ',') AS flagged_questions
-FROM y
+  coalesce(string_agg('q' || n::VARCHAR, ',' ORDER BY n)
+    FILTER (WHERE yes AND n IN (10, 11, 12, 13, 14, 15, 22, 24, 26, 27, 30, 36, 37, 41, 42, 53, 68, 69, 70, 74, 75, 76)), '')
+    AS flagged_questions
+FROM a GROUP BY application_id
