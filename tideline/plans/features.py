@@ -70,7 +70,7 @@ def key_group_sizes(df: DataFrame, id_col: str, keys: dict[str, Column]) -> Data
     """
     rows = F.array(*[F.struct(F.lit(n).alias("n"), k.cast("string").alias("k")) for n, k in keys.items()])
     long = df.select(id_col, F.explode(rows).alias("e")).select(id_col, "e.n", "e.k").where(F.col("k").isNotNull())
-    counts = long.groupBy("n", "k").agg(F.count_distinct(id_col).alias("c"))
+    counts = long.groupBy("n", "k").agg(F.count("*").alias("c"))  # (name, key, id) rows are distinct
     joined = long.join(counts, ["n", "k"])
     wide = joined.groupBy(id_col).agg(*[F.max(F.when(F.col("n") == n, F.col("c"))).alias(n) for n in keys])
     return (df.select(id_col).join(wide, id_col, "left")
@@ -207,41 +207,55 @@ def _q(q: int) -> Column:
     return F.col(f"eligibility.q{q}")
 
 
-def _yes_count(qs) -> Column:
-    total = F.lit(0)
+def _ranges(qs) -> list[tuple[int, int]]:
+    """Consecutive runs of question numbers as (first, last) pairs."""
+    runs, qs = [], sorted(qs)
     for q in qs:
-        total = total + F.coalesce(_q(q), F.lit(False)).cast("int")
+        if runs and q == runs[-1][1] + 1:
+            runs[-1] = (runs[-1][0], q)
+        else:
+            runs.append((q, q))
+    return runs
+
+
+def _yes_count(qs, answers: str = "_yes") -> Column:
+    """Yes answers among ``qs`` from the 0/1 answer array (element 1 is q10)."""
+    total = F.lit(0)
+    for lo, hi in _ranges(qs):
+        part = F.slice(answers, lo - ALL_QUESTIONS[0] + 1, hi - lo + 1)
+        total = total + F.aggregate(part, F.lit(0), lambda acc, x: acc + x)
     return total
 
 
 def eligibility_of(apps: DataFrame) -> DataFrame:
-    answered = F.lit(0)
-    for q in ALL_QUESTIONS:
-        answered = answered + _q(q).isNotNull().cast("int")
+    # one projection builds the 0/1 answer arrays; every count below reads them
+    base = apps.select(
+        "application_id", "status", F.col("eligibility").isNull().alias("_none"),
+        F.array(*[F.coalesce(_q(q), F.lit(False)).cast("int") for q in ALL_QUESTIONS]).alias("_yes"),
+        F.array(*[_q(q).isNotNull().cast("int") for q in ALL_QUESTIONS]).alias("_known"))
+    answered = F.aggregate("_known", F.lit(0), lambda acc, x: acc + x)
     yes = _yes_count(ALL_QUESTIONS)
-    no = answered - yes
     p = yes / F.greatest(answered, F.lit(1))
 
     def plogp(x: Column) -> Column:
         return F.when(x > 0, -x * F.log2(x)).otherwise(F.lit(0.0))
 
+    def at(q: int) -> Column:
+        return F.element_at("_yes", q - ALL_QUESTIONS[0] + 1)
+
     entropy = F.when(answered > 0, F.round(plogp(p) + plogp(1 - p), 4)).otherwise(F.lit(0.0))
     contradictions = F.lit(0)
     for a, b in CONTRADICTION_PAIRS:
-        contradictions = contradictions + (~F.coalesce(_q(a), F.lit(False)) & F.coalesce(_q(b), F.lit(False))).cast("int")
-    crit = _yes_count(CRITICAL_QUESTIONS)
+        contradictions = contradictions + ((at(a) == 0) & (at(b) == 1)).cast("int")
     cols = {
-        "total_yes_count": yes, "critical_yes_count": crit, "high_yes_count": _yes_count(HIGH_QUESTIONS),
-        "criminal_yes_count": _yes_count(CRIMINAL_QUESTIONS), "security_yes_count": _yes_count(SECURITY_QUESTIONS),
-        "immigration_yes_count": _yes_count(IMMIGRATION_QUESTIONS),
+        "total_yes_count": yes, "critical_yes_count": _yes_count(CRITICAL_QUESTIONS),
+        "high_yes_count": _yes_count(HIGH_QUESTIONS), "criminal_yes_count": _yes_count(CRIMINAL_QUESTIONS),
+        "security_yes_count": _yes_count(SECURITY_QUESTIONS), "immigration_yes_count": _yes_count(IMMIGRATION_QUESTIONS),
     }
-    e = apps.select("application_id", "status", F.col("eligibility").isNull().alias("_none"),
+    e = base.select("application_id", "status", "_none",
                     *[v.cast("int").alias(k) for k, v in cols.items()],
-                    (answered == 0).alias("_all_null"), (no >= 0).alias("_ok"), entropy.alias("_entropy"),
-                    contradictions.alias("_contra"),
-                    (F.coalesce(_q(68), F.lit(False)) | F.coalesce(_q(69), F.lit(False))
-                     | F.coalesce(_q(70), F.lit(False))).alias("_self_fraud"),
-                    F.coalesce(_q(74), F.lit(False)).alias("_deported"))
+                    (answered == 0).alias("_all_null"), entropy.alias("_entropy"), contradictions.alias("_contra"),
+                    ((at(68) + at(69) + at(70)) > 0).alias("_self_fraud"), (at(74) == 1).alias("_deported"))
     none = F.col("_none")
 
     def z(c: Column) -> Column:
