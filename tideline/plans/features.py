@@ -819,3 +819,8 @@ def feature_summary(matrix: DataFrame) -> DataFrame:
 def materialized_feature_matrix(apps: DataFrame) -> DataFrame:
     """The feature matrix written once to the checkpoint folder, for jobs that read it many times."""
     return build_feature_matrix(apps).checkpoint()
+
+
+def feature_summary_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per feature of the matrix: non-zero count and mean overall, among fraud and among clean rows."""
+    return feature_summary(build_feature_matrix(read_table(spark, root, "applications")))

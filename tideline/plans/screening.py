@@ -459,3 +459,63 @@ def risk_score_distribution(spark: SparkSession, root: str) -> DataFrame:
 
 def rule_score_evaluation(spark: SparkSession, root: str) -> DataFrame:
     return binary_metrics(scored_applications(read_table(spark, root, "applications")), "s", "is_fraud")
+
+
+# ----------------------------------------------------------- case explorer
+
+def explorer_rows(apps: DataFrame, top: int = 1000) -> DataFrame:
+    """The latest ``top`` applications by filing date (then filing time) with category and current address."""
+    addr = F.try_element_at(F.filter(F.coalesce(F.col("addresses"), F.array()),
+                                     lambda a: norm_text(a["address_type"]) == "CURRENT_PHYSICAL"), F.lit(1))
+    rows = apps.select(
+        "application_id", "receipt_number", try_date("filing_date").alias("filing_date"), "status",
+        F.col("applicant.family_name").alias("family_name"), F.col("applicant.given_name").alias("given_name"),
+        F.col("category.category_code").alias("category_code"), F.col("category.category_group").alias("category_group"),
+        addr["city"].alias("city"), addr["state"].alias("state"), "created_at")
+    return (rows.orderBy(F.col("filing_date").desc_nulls_last(), F.col("created_at").desc(), "application_id")
+            .limit(top).drop("created_at"))
+
+
+def application_explorer(spark: SparkSession, root: str) -> DataFrame:
+    return explorer_rows(read_table(spark, root, "applications"))
+
+
+def detection_rule_counts(apps: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Applications hit by each fixed detection rule of the screening guide."""
+    ssn = F.col("applicant.ssn")
+    passport = F.col("applicant.passport_number")
+    fin = F.to_json(F.array("finances.household_income", "finances.household_assets",
+                            "finances.household_liabilities"))
+    keyed = apps.select(
+        "application_id",
+        F.when(ssn.isNotNull() & (F.trim(ssn) != ""), ssn).alias("_ssn"),
+        F.when(F.trim(F.col("atty_bar_number")) != "", F.col("atty_bar_number")).alias("_atty"),
+        F.when(passport.isNotNull() & (F.trim(passport) != ""), passport).alias("_passport"),
+        F.when(F.col("finances").isNotNull(), fin).alias("_fin"),
+        (F.col("applicant").isNull() | F.col("applicant.family_name").isNull() | F.col("applicant.date_of_birth").isNull()
+         | F.col("category").isNull()).alias("_missing"),
+        (try_date("applicant.date_of_birth") > F.lit(as_of)).alias("_future_dob"))
+    addr = current_addresses(apps).select("application_id", address_key().alias("_addr"))
+
+    def shared(df: DataFrame, key: str, more_than: int) -> DataFrame:
+        w = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count_distinct("application_id").alias("_n"))
+        return df.join(w.where(F.col("_n") > more_than), key, "left_semi").select("application_id").distinct()
+
+    rules = {
+        "shared_ssn": shared(keyed, "_ssn", 1),
+        "address_over_10": shared(addr, "_addr", 10),
+        "attorney_over_200": shared(keyed, "_atty", 200),
+        "missing_required_fields": keyed.where("_missing").select("application_id"),
+        "future_date_of_birth": keyed.where("_future_dob").select("application_id"),
+        "passport_reuse": shared(keyed, "_passport", 1),
+        "identical_financials_over_15": shared(keyed, "_fin", 15),
+    }
+    out = None
+    for name, ids in rules.items():
+        part = ids.agg(F.count("*").alias("applications")).select(F.lit(name).alias("rule"), "applications")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def detection_counts(spark: SparkSession, root: str) -> DataFrame:
+    return detection_rule_counts(read_table(spark, root, "applications"))
