@@ -227,7 +227,8 @@ def model_health(scored: DataFrame, model_name: str = "cnc_anomaly_rules") -> Da
 
 
 def model_health_metrics(spark: SparkSession, root: str) -> DataFrame:
-    return model_health(cnc_anomaly_scoring(spark, root))
+    # the scored events feed two aggregates; materialise them once
+    return model_health(cnc_anomaly_scoring(spark, root).checkpoint())
 
 
 # Model figures reported when no model-health row exists yet.
@@ -257,7 +258,7 @@ def production_snapshot(scored: DataFrame, health: DataFrame | None,
 
 
 def production_kpis(spark: SparkSession, root: str) -> DataFrame:
-    scored = cnc_anomaly_scoring(spark, root)
+    scored = cnc_anomaly_scoring(spark, root).checkpoint()
     return production_snapshot(scored, model_health(scored))
 
 

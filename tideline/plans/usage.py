@@ -212,10 +212,10 @@ def monthly_cost_by_product(spark: SparkSession, root: str, as_of: dt.date = DEF
 def product_costs(billing: DataFrame, as_of: dt.date = DEFAULT_AS_OF_DATE) -> DataFrame:
     g = recent_billing(billing, as_of).groupBy("billing_origin_product").agg(
         F.sum("usage_quantity").alias("_u"), F.count_distinct("usage_date").alias("active_days"))
-    total = g.agg(F.sum("_u").alias("_t"))
-    return g.crossJoin(F.broadcast(total)).select(
-        "billing_origin_product", F.round("_u", 2).alias("total_units"), "active_days",
-        F.round(100.0 * F.col("_u") / F.col("_t"), 2).alias("share_pct"))
+    # one row per product: the grand total is a window over the aggregated rows, not a second scan
+    total = F.sum("_u").over(Window.partitionBy())
+    return g.select("billing_origin_product", F.round("_u", 2).alias("total_units"), "active_days",
+                    F.round(100.0 * F.col("_u") / total, 2).alias("share_pct"))
 
 
 def cost_by_product(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF_DATE) -> DataFrame:
