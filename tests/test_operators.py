@@ -192,3 +192,24 @@ def test_isolation_forest_is_reproducible(spark):
     b = fit_isolation_forest(df.repartition(5), "id", trees=10, seed=3)
     assert a == b
     assert math.isfinite(len(a))
+
+
+def test_trailing_count_and_gap_match_brute_force_across_buckets(spark):
+    from tideline.operators.windows import trailing_count_and_gap
+
+    rng = random.Random(9)
+    rows = []
+    for i in range(400):
+        key = "hot" if i % 3 else rng.choice(["a", "b", None])
+        rows.append((f"t{i:04d}", key, rng.randint(0, 5 * 7200)))
+    rows.append(("t9999", "hot", rows[1][2]))  # a tie in time with another row of the same key
+    df = spark.createDataFrame(rows, "id string, k string, s long")
+    out = trailing_count_and_gap(df, "k", "s", ["s", "id"], 3600, "cnt", "gap", bucket=7200)
+    got = {r["id"]: (r["cnt"], r["gap"]) for r in out.collect()}
+    assert len(got) == len(rows)
+    for rid, k, s in rows:
+        same = [(s2, i2) for i2, k2, s2 in rows if k2 == k]
+        cnt = sum(1 for s2, _ in same if s - 3600 <= s2 <= s)
+        before = [x for x in same if x < (s, rid)]
+        gap = s - max(before)[0] if before else None
+        assert got[rid] == (cnt, gap), rid

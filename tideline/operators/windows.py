@@ -29,12 +29,13 @@ def trailing_count_and_gap(df: DataFrame, key: str, seconds: str, order: list[st
     spill = (own.where(F.col(seconds) - F.col("_bkt") * bucket >= bucket - window)
              .withColumn("_bkt", F.col("_bkt") + 1).withColumn("_own", F.lit(False)))
     # the key's last row before each bucket, for the gap (not counted in the window)
-    per_bucket = own.groupBy(key, "_bkt").agg(F.max_by(F.struct(*order, seconds), F.struct(*order)).alias("_last"))
+    carried = list(dict.fromkeys(order + [seconds]))
+    per_bucket = own.groupBy(key, "_bkt").agg(F.max_by(F.struct(*carried), F.struct(*order)).alias("_last"))
     prev = (per_bucket.withColumn("_prev", F.lag("_last").over(Window.partitionBy(key).orderBy("_bkt")))
             .where(F.col("_prev").isNotNull())
-            .select(key, "_bkt", *[F.col("_prev")[c].alias(c) for c in order + [seconds]]))
+            .select(key, "_bkt", *[F.col("_prev")[c].alias(c) for c in carried]))
     prev = prev.withColumn("_own", F.lit(False)).withColumn("_counted", F.lit(0))
-    cols = [key, "_bkt", "_own", "_counted", seconds] + [c for c in order if c != seconds]
+    cols = [key, "_bkt", "_own", "_counted"] + carried
     context = spill.select(*cols).unionByName(prev.select(*cols))
     rows = own.unionByName(context, allowMissingColumns=True)
     by_time = Window.partitionBy(key, "_bkt").orderBy(seconds).rangeBetween(-window, 0)
