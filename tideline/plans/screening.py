@@ -44,14 +44,30 @@ ADDRESS_CLUSTER_MIN = 10
 SEVERITY_POINTS = {"CRITICAL": 30, "HIGH": 15, "MEDIUM": 5, "LOW": 1}
 
 
+FIRST_QUESTION, LAST_QUESTION = 10, 86
+
+
+def _answers(apps: DataFrame) -> DataFrame:
+    """Applications with eligibility answers as one 0/1 array (element 1 is q10; null counts as no)."""
+    qs = range(FIRST_QUESTION, LAST_QUESTION + 1)
+    return apps.withColumn("_ans", F.array(*[F.coalesce(F.col(f"eligibility.q{q}"), F.lit(False)).cast("int")
+                                             for q in qs]))
+
+
 def _yes(q: int) -> F.Column:
-    return F.coalesce(F.col(f"eligibility.q{q}"), F.lit(False)).cast("int")
+    return F.element_at("_ans", q - FIRST_QUESTION + 1)
 
 
 def _count_yes(qs) -> F.Column:
-    total = F.lit(0)
-    for q in qs:
-        total = total + _yes(q)
+    """Yes answers among ``qs``, summed over consecutive runs of the answer array."""
+    total, run = F.lit(0), []
+    for q in sorted(qs) + [None]:
+        if run and (q is None or q != run[-1] + 1):
+            part = F.slice("_ans", run[0] - FIRST_QUESTION + 1, len(run))
+            total = total + F.aggregate(part, F.lit(0), lambda acc, x: acc + x)
+            run = []
+        if q is not None:
+            run.append(q)
     return total.cast("int")
 
 
@@ -117,7 +133,7 @@ def eligibility_tiers(apps: DataFrame) -> DataFrame:
             .when(_count_yes(BASIC_QUESTIONS) > 2, "MEDIUM").when(_any_yes(BASIC_QUESTIONS), "LOW")
             .otherwise("CLEAN"))
     flagged = F.concat_ws(",", *[F.when(_yes(q) == 1, F.lit(f"q{q}")) for q in KEY_QUESTIONS])
-    return apps.where(F.col("eligibility").isNotNull()).select(
+    return _answers(apps.where(F.col("eligibility").isNotNull())).select(
         "application_id",
         _count_yes(CRIMINAL_QUESTIONS).alias("criminal_flag_count"),
         _count_yes(SECURITY_QUESTIONS).alias("security_flag_count"),
