@@ -70,8 +70,9 @@ def binary_metrics(scored: DataFrame, score: str, label: str, beta: float = 2.0)
     """
     c = binary_curve(scored, score, label)
     w = Window.orderBy(F.col("t").desc())
-    recall = F.col("tp") / F.col("P")
-    precision = F.col("tp") / (F.col("tp") + F.col("fp"))
+    # a class can be empty (small folds): divisions yield null instead of failing
+    recall = F.try_divide(F.col("tp").cast("double"), F.col("P").cast("double"))
+    precision = F.try_divide(F.col("tp").cast("double"), (F.col("tp") + F.col("fp")).cast("double"))
     c = c.select("*", recall.alias("_r"), precision.alias("_p"),
                  (F.col("tp") - F.col("pos")).alias("_pos_above"))
     c = c.withColumn("_r_prev", F.coalesce(F.lag("_r").over(w), F.lit(0.0)))
@@ -91,7 +92,8 @@ def binary_metrics(scored: DataFrame, score: str, label: str, beta: float = 2.0)
         F.coalesce("positives", F.lit(0)).cast("bigint").alias("positives"),
         F.coalesce("negatives", F.lit(0)).cast("bigint").alias("negatives"),
         F.when(ok, F.col("_ap")).alias("pr_auc"),
-        F.when(ok, F.col("_auc_num") / (F.col("positives") * F.col("negatives"))).alias("roc_auc"),
+        F.when(ok, F.try_divide(F.col("_auc_num"), (F.col("positives") * F.col("negatives")).cast("double")))
+        .alias("roc_auc"),
         F.when(ok, F.col("_best.t").cast("double")).alias("best_threshold"),
         F.when(ok, F.col("_best._f")).alias(f"best_f{int(beta)}"),
         F.when(ok, F.col("_best._p")).alias("precision"),
