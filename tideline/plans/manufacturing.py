@@ -341,12 +341,16 @@ def enrich_orders(orders: DataFrame, as_of: dt.date = DEFAULT_AS_OF, consumption
     dated = F.col("order_date").isNotNull()
     cum = F.sum(F.when(dated, F.col("quantity"))).over(w)
     df = orders.withColumn("_cum", F.when(dated, cum))
-    consumed = F.round(F.col("_cum") * consumption * F.datediff(F.lit(as_of), F.col("order_date"))).cast("int")
+    # exact decimal arithmetic so that halves round away from zero as written (0.02 is not a binary fraction)
+    rate_dec = F.lit(consumption).cast("decimal(10,6)")
+    cum_dec = F.col("_cum").cast("decimal(28,0)")
+    days = F.datediff(F.lit(as_of), F.col("order_date")).cast("decimal(10,0)")
+    consumed = F.round(cum_dec * rate_dec * days, 0).cast("int")
     df = df.withColumn("_consumed", consumed)
     stock = F.when(dated, greatest_strict(F.col("_cum") - F.col("_consumed"), 0).cast("int"))
     df = df.withColumn("current_stock", stock)
-    rate = F.greatest(F.round(F.col("_cum") * consumption, 2), F.lit(1.0))
-    days = F.when(dated, F.round(F.col("current_stock") / rate).cast("int"))
+    rate = F.greatest(F.round(cum_dec * rate_dec, 2), F.lit(1).cast("decimal(10,2)"))
+    days = F.when(dated, F.round(F.col("current_stock").cast("decimal(28,0)") / rate, 0).cast("int"))
     df = df.withColumn("days_of_stock", days)
     status = (F.when(F.col("days_of_stock").isNull(), None).when(F.col("days_of_stock") <= 7, "CRITICAL")
               .when(F.col("days_of_stock") <= 21, "LOW").otherwise("OK"))

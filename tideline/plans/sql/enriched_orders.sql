@@ -9,10 +9,10 @@ WITH o AS (
 ), s AS (
   SELECT *, CASE WHEN order_date IS NOT NULL THEN
       CASE WHEN cum IS NULL THEN NULL
-           ELSE greatest(cum - round(cum * 0.02 * (DATE '2024-04-01' - order_date))::INT, 0) END END AS current_stock
+           ELSE greatest(cum - round(cum::DECIMAL(28,0) * 0.02::DECIMAL(10,6) * (DATE '2024-04-01' - order_date)::DECIMAL(10,0))::INT, 0) END END AS current_stock
   FROM c
 ), d AS (
-  SELECT *, CASE WHEN order_date IS NOT NULL THEN round(current_stock / greatest(round(cum * 0.02, 2), 1.0))::INT END
+  SELECT *, CASE WHEN order_date IS NOT NULL THEN round(current_stock::DECIMAL(28,0) / greatest(round(cum::DECIMAL(28,0) * 0.02::DECIMAL(10,6), 2), 1.00))::INT END
     AS days_of_stock
   FROM s
 )
