@@ -92,3 +92,21 @@ def test_landing_lines_are_typed_quarantined_and_counted_once(spark):
     assert rows["r2"]["_extra"] is not None and "schema_rev" in rows["r2"]["_extra"]
     reasons = {r["line_no"]: r["reason"] for r in landing.quarantine(classified).collect()}
     assert reasons == {1: landing.REASON_NOT_OBJECT, 2: landing.REASON_EMPTY}
+
+
+def test_compliance_trend_halves_match_brute_force(spark, sf001):
+    from tideline.plans.risk import compliance_of_scans
+    from tideline.sources.landing import bronze_records
+
+    scans = bronze_records(spark, sf001, "compliance_scans")
+    got = {r["scan_id"]: r["trend"] for r in compliance_of_scans(scans).collect()}
+    groups = {}
+    for r in scans.select("scan_id", "timestamp", "framework", "domain", "status").collect():
+        groups.setdefault((r["framework"], r["domain"]), []).append(r)
+    for rows in groups.values():
+        rows.sort(key=lambda r: (r["timestamp"], r["scan_id"]))
+        k = len(rows) // 2
+        fails = [(r["status"] or "").strip().upper() == "FAIL" for r in rows]
+        f1, f2 = sum(fails[:k]), sum(fails[k:])
+        want = "Improving" if f2 < f1 else "Degrading" if f2 > f1 else "Stable"
+        assert all(got[r["scan_id"]] == want for r in rows)

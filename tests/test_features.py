@@ -79,3 +79,27 @@ def test_feature_matrix_has_one_numeric_row_per_application(apps):
     assert all(t == "double" for c, t in m.dtypes if c in numeric)
     nulls = m.select(*[m[c].isNull().cast("int").alias(c) for c in numeric]).groupBy().sum().first()
     assert all(v == 0 for v in nulls)
+
+
+def test_benford_flags_match_brute_force(apps):
+    from decimal import ROUND_HALF_EVEN, Decimal
+
+    from tideline.plans.unsupervised import benford_of
+
+    def digit(x):
+        if x is None:
+            return None
+        r = Decimal(str(abs(x))).quantize(Decimal(1), rounding=ROUND_HALF_EVEN)
+        return int(str(r)[0]) if r >= 1 else None
+
+    rows = apps.select("application_id", "finances.household_income", "finances.household_assets").collect()
+    own = {r[0]: [d for d in (digit(r[1]), digit(r[2])) if d is not None] for r in rows}
+    flat = [d for ds in own.values() for d in ds]
+    expected = {d: math.log10(1 + 1 / d) for d in range(1, 10)}
+    dev = {d: abs(flat.count(d) / len(flat) - expected[d]) for d in range(1, 10)}
+    r = min(range(1, 10), key=lambda d: (-dev[d], d))
+    got = {x["application_id"]: (x["digits"], x["benford_flag"]) for x in benford_of(apps).collect()}
+    for app_id, ds in own.items():
+        spread = sum(abs(ds.count(d) / max(len(ds), 1) - expected[d]) for d in range(1, 10))
+        flag = int(bool(ds) and r in ds and spread > 0.5)
+        assert got[app_id] == (len(ds), flag), app_id

@@ -20,17 +20,17 @@ def _as_list(x) -> list[str]:
 
 
 def lower_median(df: DataFrame, keys: str | Sequence[str], value: str, alias: str | None = None) -> DataFrame:
-    """Per key, the lower median of the non-null values (the ceil(n/2)-th smallest)."""
+    """Per key, the lower median of the non-null values (the ceil(n/2)-th smallest).
+
+    Found by histogram selection (``kth_by_group``): a key holding a large
+    share of the rows costs a grouped count and the sort of one narrow bucket.
+    """
+    from tideline.operators.selection import kth_by_group
+
     keys = _as_list(keys)
     alias = alias or f"{value}_median"
-    counts = (df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_c")))
-    w = Window.partitionBy(*keys).orderBy(value)
-    ranked = counts.select(
-        *keys, value,
-        F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_cum"),
-        F.sum("_c").over(Window.partitionBy(*keys)).alias("_n"))
-    hit = ranked.where(F.col("_cum") >= F.ceil(F.col("_n") / 2))
-    return hit.groupBy(*keys).agg(F.min(value).alias(alias))
+    kth = kth_by_group(df.select(*keys, value), keys, value, [value], F.ceil(F.col("_n") / 2))
+    return kth.select(*keys, F.col("_kth")[value].alias(alias))
 
 
 def percent_rank_avg(df: DataFrame, value: str, alias: str) -> DataFrame:

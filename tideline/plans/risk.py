@@ -11,10 +11,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.functions import norm_text
+from tideline.operators.selection import kth_by_group
 from tideline.sources.landing import bronze_records
 
 DEFAULT_AS_OF = dt.date(2024, 4, 1)
@@ -122,13 +123,18 @@ def compliance_of_scans(scans: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> Dat
     s = count_per_group(s, ["framework", "control_id"], "open_violations", where=F.col("_fail"))
     last = s.groupBy("framework").agg(F.max("timestamp").alias("_last"))
     s = s.join(last, s["framework"].eqNullSafe(last["framework"]), "left").select(s["*"], last["_last"])
-    w = Window.partitionBy("framework", "domain").orderBy("timestamp", "scan_id")
-    w_all = Window.partitionBy("framework", "domain")
-    s = (s.withColumn("_rn", F.row_number().over(w))
-         .withColumn("_n", F.count("*").over(w_all)))
-    first_half = F.col("_rn") <= F.floor(F.col("_n") / 2)
-    s = (s.withColumn("_f1", F.sum(F.when(first_half & F.col("_fail"), 1).otherwise(0)).over(w_all))
-         .withColumn("_f2", F.sum(F.when(~first_half & F.col("_fail"), 1).otherwise(0)).over(w_all)))
+    # half split per (framework, domain): the floor(n/2)-th scan in (timestamp, scan_id) order is found by
+    # histogram selection, so a large group is never sorted as a whole
+    groups = ["framework", "domain"]
+    keyed = s.withColumn("_t", F.unix_micros("timestamp"))
+    cut = kth_by_group(keyed, groups, "_t", ["timestamp", "scan_id"], F.floor(F.col("_n") / 2), "_cut")
+    halves = keyed.join(cut, keyed["framework"].eqNullSafe(cut["framework"])
+                        & keyed["domain"].eqNullSafe(cut["domain"]), "left").select(keyed["*"], cut["_cut"])
+    first_half = F.coalesce(F.struct("timestamp", "scan_id") <= F.col("_cut"), F.lit(False))
+    per_group = halves.groupBy(*groups).agg(
+        F.count_if(first_half & F.col("_fail")).alias("_f1"), F.count_if(~first_half & F.col("_fail")).alias("_f2"))
+    s = s.join(per_group, s["framework"].eqNullSafe(per_group["framework"])
+               & s["domain"].eqNullSafe(per_group["domain"]), "left").select(s["*"], "_f1", "_f2")
     trend = (F.when(F.col("_f2") < F.col("_f1"), "Improving").when(F.col("_f2") > F.col("_f1"), "Degrading")
              .otherwise("Stable"))
     return s.select("scan_id", "timestamp", "framework", "domain", "control_id", "control_name", "status",

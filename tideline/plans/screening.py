@@ -154,7 +154,7 @@ def income_p99(apps: DataFrame) -> DataFrame:
     inc = apps.where(F.col("finances").isNotNull()).select(F.col("finances.household_income").alias("income"))
     p = exact_percentiles(inc, "income", [0.99])
     return (apps.sparkSession.range(1).join(p, how="left")
-            .select(F.coalesce(F.floor("p99"), F.lit(NO_INCOME_PERCENTILE)).cast("double").alias("_p99")))
+            .select(F.coalesce(F.col("p99").cast("long"), F.lit(NO_INCOME_PERCENTILE)).cast("double").alias("_p99")))
 
 
 def financial_outliers(apps: DataFrame) -> DataFrame:
