@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tideline.plans import audit, finance, gaming, healthcare, manufacturing, risk, usage
 from tideline.session import ensure_checkpoint_dir
-from tideline.sources import landing
+from tideline.sources import landing, table_path
 
 # silver and gold tables of each vertical: name → (layer, builder(spark, root), write mode)
 VERTICALS = {
@@ -89,8 +89,10 @@ def run_vertical(spark: SparkSession, root: str, warehouse: str, vertical: str =
     if mode == "stream":
         from tideline.streaming import jobs
 
-        jobs.bronze_stream(spark, os.path.join(root, "landing_lines.parquet"),
-                           spark.read.parquet(os.path.join(root, "landing_lines.parquet")).schema,
+        table = table_path(root, "landing_lines")
+        # a file stream reads a folder; a single-file table is matched by a glob in its folder
+        source = table if os.path.isdir(table) else os.path.join(os.path.dirname(table), "landing_lines*.parquet")
+        jobs.bronze_stream(spark, source, spark.read.parquet(table).schema,
                            os.path.join(warehouse, "bronze"), os.path.join(warehouse, "_checkpoints", "bronze"))
     else:
         landing.write_bronze(spark, root, warehouse)
