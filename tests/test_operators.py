@@ -213,3 +213,19 @@ def test_trailing_count_and_gap_match_brute_force_across_buckets(spark):
         before = [x for x in same if x < (s, rid)]
         gap = s - max(before)[0] if before else None
         assert got[rid] == (cnt, gap), rid
+
+
+def test_symmetric_range_counts_match_brute_force(spark):
+    from tideline.operators.windows import symmetric_range_counts
+
+    rng = random.Random(4)
+    rows = [(i, "hot" if i % 2 else rng.choice(["a", "b", None]), rng.randint(0, 400)) for i in range(300)]
+    rows.append((999, "hot", None))
+    df = spark.createDataFrame(rows, "id long, k string, d long")
+    got = {r["id"]: (r["c_7"], r["c_90"]) for r in symmetric_range_counts(df, "k", "d", "id", [7, 90], "c").collect()}
+    for i, k, d in rows:
+        if k is None or d is None:
+            assert i not in got
+            continue
+        same = [d2 for _, k2, d2 in rows if k2 == k and d2 is not None]
+        assert got[i] == (sum(1 for x in same if abs(x - d) <= 7), sum(1 for x in same if abs(x - d) <= 90)), i

@@ -43,3 +43,23 @@ def trailing_count_and_gap(df: DataFrame, key: str, seconds: str, order: list[st
     out = (rows.withColumn(count_col, F.sum("_counted").over(by_time))
            .withColumn(gap_col, F.col(seconds) - F.lag(seconds).over(by_order)))
     return out.where("_own").drop("_bkt", "_own", "_counted")
+
+
+def symmetric_range_counts(df: DataFrame, key: str, value: str, ids: str, widths: list[int],
+                           prefix: str) -> DataFrame:
+    """(ids, {prefix}_{w}): rows of the same key with value in [v - w, v + w], itself included.
+
+    Rows are partitioned by (key, bucket of width max(widths)); every row is
+    also copied as context into the two neighbouring buckets, which hold
+    everything a window of that width can reach.  A key with a third of all
+    rows spreads over its buckets instead of one task.
+    """
+    width = max(widths)
+    rows = df.where(F.col(key).isNotNull() & F.col(value).isNotNull()).select(
+        ids, key, value, F.floor(F.col(value) / width).alias("_home"))
+    copies = rows.select("*", F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1))).alias("_shift")).withColumn(
+        "_bkt", F.col("_home") + F.col("_shift"))
+    w = Window.partitionBy(key, "_bkt").orderBy(value)
+    counted = copies.select(ids, "_shift", *[F.count("*").over(w.rangeBetween(-n, n)).alias(f"{prefix}_{n}")
+                                             for n in widths])
+    return counted.where(F.col("_shift") == 0).drop("_shift")

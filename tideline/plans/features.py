@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tideline.functions import first_digit, norm_text, try_date
 from tideline.operators import percent_rank_avg
 from tideline.operators.metrics import exact_percentiles
+from tideline.operators.windows import symmetric_range_counts
 from tideline.sources import read_table
 
 FUTURE_FILING_CUTOFF = dt.date(2026, 3, 1)
@@ -330,10 +331,12 @@ def filing_pattern_features(spark: SparkSession, root: str) -> DataFrame:
 # ----------------------------------------------------------- filing velocity
 
 def _symmetric_counts(df: DataFrame, key: str, days: list[int], prefix: str) -> DataFrame:
-    """Per row, rows with the same key filed within ±N days (itself included)."""
-    k = df.where(F.col(key).isNotNull() & F.col("_dn").isNotNull())
-    w = Window.partitionBy(key).orderBy("_dn")
-    return k.select("application_id", *[F.count("*").over(w.rangeBetween(-n, n)).alias(f"{prefix}_{n}") for n in days])
+    """Per row, rows with the same key filed within ±N days (itself included).
+
+    Partitioned by (key, 90-day bucket) with neighbouring buckets as context,
+    so an attorney filing a large share of all applications is not one task.
+    """
+    return symmetric_range_counts(df, key, "_dn", "application_id", days, prefix)
 
 
 def _first_preparer() -> Column:
