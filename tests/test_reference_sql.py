@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import importlib
+import os
 
 import pytest
 
@@ -30,3 +31,14 @@ def test_query_equals_reference_sql(spark, sf001, name):
     got = query_function(name)(spark, sf001).toPandas()
     want = duckdb_result(sf001, all_sql()[name])
     assert_frames_match(got, want)
+
+
+@pytest.mark.parametrize("name", sorted(all_sql()))
+def test_query_equals_reference_sql_on_odd_rows(spark, name):
+    """The same comparison on the small copy with nulls, repeated rows and repeated keys, when present."""
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd-rows copy of the tables")
+    got = query_function(name)(spark, odd).toPandas()
+    want = duckdb_result(odd, all_sql()[name])
+    assert_frames_match(got, want)
