@@ -74,7 +74,8 @@ VERTICALS = {
 def fresh_folder(spark: SparkSession, prefix: str) -> str:
     """A new folder under the session's shared checkpoint folder."""
     path = os.path.join(ensure_checkpoint_dir(spark), f"{prefix}-{uuid.uuid4().hex[:12]}")
-    os.makedirs(path, exist_ok=True)
+    if "://" not in path:
+        os.makedirs(path, exist_ok=True)
     return path
 
 

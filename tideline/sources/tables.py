@@ -16,7 +16,16 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | None = None) -> DataFrame:
-    """Read a raw table; ``columns`` narrows the scan so Parquet prunes the rest."""
+    """Read a raw table; ``columns`` narrows the scan so Parquet prunes the rest.
+
+    A local session without a checkpoint folder gets one here, because several
+    jobs cut lineage with ``DataFrame.checkpoint``; on a cluster the folder
+    comes from ``spark.checkpoint.dir``.
+    """
+    if spark.sparkContext.master.startswith("local") and not spark.sparkContext.getCheckpointDir():
+        from tideline.session import ensure_checkpoint_dir
+
+        ensure_checkpoint_dir(spark)
     df = spark.read.parquet(table_path(root, name))
     if columns:
         df = df.select(*columns)
