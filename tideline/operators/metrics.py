@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -22,14 +22,13 @@ def exact_percentiles(df: DataFrame, value: str, probs: Sequence[float], group:
     ``numpy.percentile`` and SQL ``percentile_cont``.  One output row per
     group (or a single row), columns ``{prefix}{int(100p)}``.
     """
+    from tideline.operators.selection import running_counts
+
     keys = [group] if group else []
     counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_c"))
-    w = Window.partitionBy(*keys).orderBy(value)
-    ranked = counts.select(
-        *keys, value,
-        (F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, 0)) - F.col("_c")).alias("_lo"),
-        F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_hi"),
-        F.sum("_c").over(Window.partitionBy(*keys)).alias("_n"))
+    # running counts by range partitions: no task orders all distinct values of a group
+    ranked = running_counts(counts, value, "_c", group).select(
+        *keys, value, F.col("_below").alias("_lo"), (F.col("_below") + F.col("_c")).alias("_hi"), "_n")
     # value at 0-based rank r: the row with _lo <= r < _hi
     aggs = []
     for p in probs:
@@ -54,12 +53,15 @@ def binary_curve(scored: DataFrame, score: str, label: str) -> DataFrame:
 
     Columns: t, pos, neg (at t), tp, fp (cumulative), P, N (totals).
     """
+    from tideline.operators.selection import running_counts
+
     counts = scored.groupBy(F.col(score).alias("t")).agg(
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"))
-    w = Window.orderBy(F.col("t").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    w_all = Window.partitionBy()
-    return counts.select("t", "pos", "neg", F.sum("pos").over(w).alias("tp"), F.sum("neg").over(w).alias("fp"),
-                         F.sum("pos").over(w_all).alias("P"), F.sum("neg").over(w_all).alias("N"))
+    # s >= t counts are totals minus the counts strictly below t (range-partitioned running sums)
+    r = running_counts(counts, "t", ["pos", "neg"])
+    return r.select("t", "pos", "neg", (F.col("_n_pos") - F.col("_below_pos")).alias("tp"),
+                    (F.col("_n_neg") - F.col("_below_neg")).alias("fp"),
+                    F.col("_n_pos").alias("P"), F.col("_n_neg").alias("N"))
 
 
 def binary_metrics(scored: DataFrame, score: str, label: str, beta: float = 2.0) -> DataFrame:
@@ -69,13 +71,14 @@ def binary_metrics(scored: DataFrame, score: str, label: str, beta: float = 2.0)
     ties in F-beta go to the larger threshold.  Null when a class is empty.
     """
     c = binary_curve(scored, score, label)
-    w = Window.orderBy(F.col("t").desc())
     # a class can be empty (small folds): divisions yield null instead of failing
     recall = F.try_divide(F.col("tp").cast("double"), F.col("P").cast("double"))
     precision = F.try_divide(F.col("tp").cast("double"), (F.col("tp") + F.col("fp")).cast("double"))
     c = c.select("*", recall.alias("_r"), precision.alias("_p"),
                  (F.col("tp") - F.col("pos")).alias("_pos_above"))
-    c = c.withColumn("_r_prev", F.coalesce(F.lag("_r").over(w), F.lit(0.0)))
+    # recall at the next higher threshold: the positives strictly above t
+    c = c.withColumn("_r_prev", F.coalesce(F.try_divide((F.col("tp") - F.col("pos")).cast("double"),
+                                                        F.col("P").cast("double")), F.lit(0.0)))
     b2 = beta * beta
     fbeta = F.when((F.col("_p") + F.col("_r")) > 0,
                    (1 + b2) * F.col("_p") * F.col("_r") / (b2 * F.col("_p") + F.col("_r"))).otherwise(0.0)

@@ -36,14 +36,13 @@ def lower_median(df: DataFrame, keys: str | Sequence[str], value: str, alias: st
 def percent_rank_avg(df: DataFrame, value: str, alias: str) -> DataFrame:
     """pandas-style ``rank(pct=True)`` (average ties) of ``value`` over all rows.
 
-    Computed on the distinct values: count per value, running count, then
-    joined back, so the global ordering only sorts distinct values.
+    Computed on the distinct values with their counts; the running counts come
+    from range partitions (``running_counts``), so no single task orders all
+    distinct values.
     """
+    from tideline.operators.selection import running_counts
+
     counts = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count("*").alias("_c"))
-    w = Window.orderBy(value)
-    ranked = counts.select(
-        value, "_c",
-        F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("_below"),
-        F.sum("_c").over(Window.partitionBy()).alias("_n"))
-    avg_rank = (F.coalesce(F.col("_below"), F.lit(0)) + (F.col("_c") + 1) / 2.0) / F.col("_n")
+    ranked = running_counts(counts, value, "_c")
+    avg_rank = (F.col("_below") + (F.col("_c") + 1) / 2.0) / F.col("_n")
     return df.join(ranked.select(value, avg_rank.alias(alias)), value, "left")
