@@ -229,3 +229,15 @@ def test_symmetric_range_counts_match_brute_force(spark):
             continue
         same = [d2 for _, k2, d2 in rows if k2 == k and d2 is not None]
         assert got[i] == (sum(1 for x in same if abs(x - d) <= 7), sum(1 for x in same if abs(x - d) <= 90)), i
+
+
+def test_running_counts_per_group_match_brute_force(spark):
+    from tideline.operators.selection import running_counts
+
+    rng = random.Random(12)
+    rows = [(rng.choice(["a", "b", None]), float(rng.randint(0, 60))) for _ in range(600)]
+    counts = spark.createDataFrame(rows, "g string, x double").groupBy("g", "x").agg(F.count("*").alias("c"))
+    for r in running_counts(counts, "x", "c", "g", partitions=5).collect():
+        same = [x for g, x in rows if g == r["g"]]
+        assert r["_below"] == sum(1 for x in same if x < r["x"])
+        assert r["_n"] == len(same)
