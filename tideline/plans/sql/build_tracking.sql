@@ -1,6 +1,6 @@
 -- Build-station event per distinct telemetry reading.
 SELECT event_id, "timestamp",
-  asset_id || '-' || strftime("timestamp", '%Y%m%d') AS batch_id,
+  asset_id || '-' || strftime(timezone('UTC', "timestamp"), '%Y%m%d') AS batch_id,
   CASE WHEN spindle_rpm < 3000 THEN 'LOAD' WHEN spindle_rpm < 6000 THEN 'ROUGH' WHEN spindle_rpm < 9000 THEN 'FINISH'
        WHEN spindle_rpm < 11000 THEN 'INSPECT' ELSE 'PACK' END AS station,
   site,

@@ -1,5 +1,5 @@
 -- Per day of the last 30 days before 2024-04-01: statements, outcomes, data read and minutes.
-SELECT CAST("start_time" AS DATE) AS query_date, count(*) AS total_queries,
+SELECT CAST(timezone('UTC', "start_time") AS DATE) AS query_date, count(*) AS total_queries,
   count(*) FILTER (WHERE execution_status = 'FINISHED') AS succeeded,
   count(*) FILTER (WHERE execution_status = 'FAILED') AS failed,
   round(sum(coalesce(read_bytes, 0)) / 1073741824, 4) AS read_gb,

@@ -8,7 +8,7 @@ WITH e AS (
   FROM e
 ), c AS (
   SELECT defect_flag, count(*) AS defect_count FROM b
-  WHERE defect_flag <> 'NONE' AND CAST("timestamp" AS DATE) >= DATE '2024-04-01' - INTERVAL 30 DAY GROUP BY 1
+  WHERE defect_flag <> 'NONE' AND CAST(timezone('UTC', "timestamp") AS DATE) >= DATE '2024-04-01' - INTERVAL 30 DAY GROUP BY 1
 )
 SELECT defect_flag, defect_count, round(100.0 * defect_count / sum(defect_count) OVER (), 1) AS pct,
   row_number() OVER (ORDER BY defect_count DESC, defect_flag)::INT AS rank,

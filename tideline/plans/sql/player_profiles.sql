@@ -1,6 +1,6 @@
 -- Per player, game and region engagement profile with the rule churn score and lifetime value (as of 2024-04-01).
 WITH e AS (
-  SELECT *, DATE '2024-04-01' - CAST("timestamp" AS DATE) AS d
+  SELECT *, DATE '2024-04-01' - CAST(timezone('UTC', "timestamp") AS DATE) AS d
   FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY _ingested_at) AS rn FROM player_events) WHERE rn = 1
 ), g AS (
   SELECT player_id, game_title, region, min(d)::INT AS days_since_last_login,

@@ -4,7 +4,7 @@ WITH i AS (
   WHERE rn = 1 AND "timestamp" IS NOT NULL AND measurement_um IS NOT NULL AND spec_upper_um IS NOT NULL
     AND spec_lower_um IS NOT NULL
 ), g AS (
-  SELECT date_trunc('hour', "timestamp") AS window_start, upper(trim(site)) AS site, asset_id, spec_lower_um,
+  SELECT date_trunc('hour', timezone('UTC', "timestamp")) AS window_start, upper(trim(site)) AS site, asset_id, spec_lower_um,
     spec_upper_um, count(*) AS measurement_count, avg(measurement_um) AS mean_um, stddev_samp(measurement_um) AS std_um,
     min(measurement_um) AS min_um, max(measurement_um) AS max_um,
     count(*) FILTER (WHERE measurement_um > spec_upper_um OR measurement_um < spec_lower_um) AS out_of_spec_count

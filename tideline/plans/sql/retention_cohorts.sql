@@ -2,7 +2,7 @@
 WITH e AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY _ingested_at) AS rn FROM player_events)
   WHERE rn = 1
-), d AS (SELECT DISTINCT player_id, game_title, CAST("timestamp" AS DATE) AS d FROM e),
+), d AS (SELECT DISTINCT player_id, game_title, CAST(timezone('UTC', "timestamp") AS DATE) AS d FROM e),
 c AS (SELECT player_id, game_title, min(d) AS cohort_date FROM d GROUP BY 1, 2),
 r AS (
   SELECT c.player_id, c.game_title, c.cohort_date,

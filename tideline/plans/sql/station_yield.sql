@@ -3,7 +3,7 @@ WITH e AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY _ingested_at) AS rn FROM telemetry)
   WHERE rn = 1
 ), b AS (
-  SELECT "timestamp", asset_id || '-' || strftime("timestamp", '%Y%m%d') AS batch_id,
+  SELECT "timestamp", asset_id || '-' || strftime(timezone('UTC', "timestamp"), '%Y%m%d') AS batch_id,
     CASE WHEN spindle_rpm < 3000 THEN 'LOAD' WHEN spindle_rpm < 6000 THEN 'ROUGH' WHEN spindle_rpm < 9000 THEN 'FINISH'
          WHEN spindle_rpm < 11000 THEN 'INSPECT' ELSE 'PACK' END AS station,
     CASE WHEN tool_wear_index > 0.9 THEN 'ERROR' WHEN feed_rate < 50 THEN 'IDLE' ELSE 'IN_PROGRESS' END AS status,
