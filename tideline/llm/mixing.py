@@ -126,6 +126,6 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Words taken from every document, its source's target and its first training position, in training order."""
     docs = read_table(spark, root, "documents", ["doc_id", "source", "text"])
     sizes = settle(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
-    first = F.col("takes")[0]["position"]
+    first = F.get("takes", F.lit(0))["position"]
     return plan_mix(sizes).select("doc_id", "size", "source_size", "target", "taken", first.alias("first_position")).orderBy(
         F.col("first_position").asc_nulls_last())
