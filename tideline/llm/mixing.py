@@ -128,4 +128,4 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     sizes = settle(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
     first = F.get("takes", F.lit(0))["position"]
     return plan_mix(sizes).select("doc_id", "size", "source_size", "target", "taken", first.alias("first_position")).orderBy(
-        F.col("first_position").asc_nulls_last())
+        F.col("first_position").asc_nulls_last(), "doc_id")
