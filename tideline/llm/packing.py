@@ -28,6 +28,7 @@ WINDOW = 4096
 END_ID = 2
 SHARD_PIECES = 50_000
 CACHED_WORDS = 1_000_000  # words whose ids a worker remembers before it starts afresh
+TEXTS_AT_ONCE = 2000
 MARK = "\x1e"  # set between words that are encoded in one go
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
@@ -52,23 +53,25 @@ class WordTokenizer:
         self.rows: dict[str, int] = {"": 1}
         self.ids, self.starts = np.array([self.end_id], np.uint32), np.array([0, 1, 1], np.int64)
 
-    def _encode(self, words: list[str]) -> list[np.ndarray]:
-        """Ids of each word: all in one text, cut at the marks between them."""
-        if len(self.mark) != 1:
-            return [np.array(self.tokenizer.encode(w, add_special_tokens=False).ids, np.uint32) for w in words]
-        ids = np.array(self.tokenizer.encode_batch_fast([f" {MARK} ".join(words)], add_special_tokens=False)[0].ids, np.uint32)
+    def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words in a row and the number each has."""
+        own = [MARK in w for w in words]
+        if any(own) or len(self.mark) != 1:
+            parts = [self.tokenizer.encode(w, add_special_tokens=False).ids for w in words]
+            return np.array([i for p in parts for i in p], np.uint32), np.array([len(p) for p in parts])
+        text = f" {MARK} ".join(words)
+        ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
         marks = np.flatnonzero(ids == self.mark[0])
-        return [part[i > 0:] for i, part in enumerate(np.split(ids, marks))]
+        return ids[ids != self.mark[0]], np.diff(marks, prepend=-1, append=len(ids)) - 1
 
     def _learn(self, words: list[str]) -> None:
-        own = [w for w in words if MARK in w]
-        joined = [w for w in words if MARK not in w]
-        parts = [np.array(self.tokenizer.encode(w, add_special_tokens=False).ids, np.uint32) for w in own]
-        for i in range(0, len(joined), 5000):
-            parts += self._encode(joined[i:i + 5000])
+        marked = [w for w in words if MARK in w]
+        plain = [w for w in words if MARK not in w] if marked else words
+        groups = [g for g in (marked, plain) if g]
         first = len(self.starts) - 1
-        self.rows.update(zip(own + joined, range(first, first + len(words))))
-        ends = self.starts[-1] + np.cumsum([len(p) for p in parts])
+        self.rows.update(zip(marked + plain, range(first, first + len(words))))
+        parts, sizes = zip(*map(self._encode, groups))
+        ends = self.starts[-1] + np.cumsum(np.concatenate(sizes))
         self.ids, self.starts = np.concatenate([self.ids, *parts]), np.concatenate([self.starts, ends])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -76,15 +79,17 @@ class WordTokenizer:
         if len(self.rows) > CACHED_WORDS:
             self.forget()
         texts = pc.fill_null(texts, "")
-        # lower case makes words repeat more; special tokens, written <|name|>, are matched as they stand
-        texts = pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts))
+        # lower case and a gap before punctuation make words repeat more and change no id; texts that may
+        # hold special tokens, written <|name|>, stay as they are
+        plain = pc.replace_substring_regex(pc.ascii_lower(texts), "([a-z])([.,;:!?])", r"\1 \2")
+        texts = pc.if_else(pc.match_substring(texts, "<|"), texts, plain)
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
-        distinct = words.dictionary.to_pylist()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         new = [w for w in distinct if w not in self.rows]
         if new:
             self._learn(new)
-        row_of = np.array([self.rows[w] for w in distinct], np.int64)
+        row_of = np.fromiter(map(self.rows.__getitem__, distinct), np.int64, len(distinct))
         per_text = pc.list_value_length(split).to_numpy(zero_copy_only=False)
         closes = np.cumsum(per_text)
         rows = row_of[words.indices.to_numpy()] if len(distinct) else np.zeros(0, np.int64)
@@ -117,8 +122,8 @@ def document_pieces(docs: DataFrame, tokenizer_path: str, window: int = WINDOW,
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = word_tokenizer(tokenizer_path, end_id)
         for whole in batches:
-            for at in range(0, whole.num_rows, 500):
-                batch = whole.slice(at, 500)
+            for at in range(0, whole.num_rows, TEXTS_AT_ONCE):
+                batch = whole.slice(at, TEXTS_AT_ONCE)
                 ids, offsets = tokenizer.encode(batch["text"])
                 out = {n: [] for n in ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "ids")}
                 for doc_id, a, b in zip(batch["doc_id"].to_pylist(), offsets[:-1], offsets[1:]):
