@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.llm.common import SPACES, settle
+from tideline.llm.common import SPACES, settle, stored
 from tideline.sources.tables import read_table
 
 MIN_WORDS = 8  # shorter lines only count as repeated when they are equal
@@ -29,13 +29,16 @@ FACTOR = np.uint64(0x9E3779B97F4A7C15)
 VARIANTS = "key long, line long"
 
 
+def line_words(line) -> F.Column:
+    """Words of a line; a single empty one if it has none."""
+    return F.split(F.regexp_replace(line, rf"^{SPACES}|{SPACES}$", ""), SPACES)
+
+
 def document_lines(docs: DataFrame) -> DataFrame:
     """Lines of ``docs`` (doc_id, text) that hold a word: place (doc_id, text hash, number), line hash and words."""
-    trimmed = F.regexp_replace("raw", rf"^{SPACES}|{SPACES}$", "")
     lines = docs.select("doc_id", F.xxhash64("text").alias("version"), F.posexplode(F.split("text", "\n")).alias("number", "raw"))
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "version", "number").alias("place")
-    return lines.select(place, F.split(trimmed, SPACES).alias("words")).where("words[0] <> ''").select(
-        "place", F.xxhash64("words").alias("line"), "words")
+    return lines.select(place, line_words("raw").alias("words")).where("words[0] <> ''").select("place", F.xxhash64("words").alias("line"), "words")
 
 
 def half_keys(words) -> F.Column:
@@ -73,12 +76,26 @@ def within_one_word(a: list[str], b: list[str]) -> bool:
     return longer[same + 1:] == shorter[same + (len(a) == len(b)):]
 
 
-def earlier_near_lines(distinct: DataFrame) -> DataFrame:
-    """Lines of ``distinct`` (line, first, words) that a near duplicate precedes: (line,)."""
-    long = distinct.where(F.size("words") >= MIN_WORDS - 1)
-    halves = long.select("line", F.explode(half_keys("words")).alias("half"))
+def lines_at(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """``places`` (line, first) with the words found there in ``docs``."""
+    wanted = places.groupBy("first.doc_id", "first.version").agg(F.collect_list(F.struct("first.number", "line", "first")).alias("wanted"))
+    found = with_document(docs, wanted).where("wanted IS NOT NULL").select(F.split("text", "\n").alias("lines"), F.explode("wanted").alias("w"))
+    return found.select("w.line", "w.first", line_words(F.get("lines", "w.number")).alias("words"))
+
+
+def with_document(docs: DataFrame, more: DataFrame) -> DataFrame:
+    """Every row of ``docs`` (doc_id, text) with what ``more`` (doc_id, version, ...) says of it, if anything."""
+    rows = docs.select("doc_id", "text", F.xxhash64("text").alias("version"))
+    more = more.withColumnRenamed("doc_id", "_doc").withColumnRenamed("version", "_version")
+    same = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("version") == F.col("_version"))
+    return rows.join(more, same, "left").drop("_doc", "_version")
+
+
+def earlier_near_lines(docs: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Lines of ``distinct`` (line, first, size, halves) that a near duplicate precedes: (line,)."""
+    halves = distinct.where(F.col("size") >= MIN_WORDS - 1).select("line", "first", F.explode("halves").alias("half"))
     common = halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    likely = settle(long.join(halves.join(common, "half").select("line").distinct(), "line"))
+    likely = settle(lines_at(docs, halves.join(common, "half").select("line", "first").distinct()))
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -106,10 +123,9 @@ def earlier_near_lines(distinct: DataFrame) -> DataFrame:
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Places of the lines of ``docs`` that an equal or near-equal line precedes: doc_id, version and numbers (from 0)."""
-    lines = document_lines(docs)
-    distinct = lines.groupBy("line").agg(F.min("place").alias("first"), F.first("words").alias("words"))
-    distinct = settle(distinct)
-    late = earlier_near_lines(distinct).withColumn("late", F.lit(True))
+    lines = document_lines(docs).select("place", "line", F.size("words").alias("size"), half_keys("words").alias("halves"))
+    distinct = stored(lines.groupBy("line").agg(F.min("place").alias("first"), F.first("size").alias("size"), F.first("halves").alias("halves")))
+    late = earlier_near_lines(docs, distinct).withColumn("late", F.lit(True))
     firsts = distinct.select("line", "first").join(late, "line", "left")
     dropped = lines.select("place", "line").join(firsts, "line").where(F.col("late").isNotNull() | (F.col("place") > F.col("first")))
     return dropped.groupBy("place.doc_id", "place.version").agg(F.collect_set("place.number").alias("numbers"))
@@ -123,9 +139,7 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     Repeated rows count as one document, so both keep the same lines.  A null
     text stays null with no lines.
     """
-    gone = repeated_lines(docs).withColumnRenamed("doc_id", "_doc").withColumnRenamed("version", "_version")
-    rows = docs.select("doc_id", "text", F.xxhash64("text").alias("version"))
-    joined = rows.join(gone, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("version") == F.col("_version")), "left")
+    joined = with_document(docs, repeated_lines(docs))
     lines = F.split("text", "\n")
     kept = F.filter(lines, lambda x, i: ~F.array_contains("numbers", i))
     return joined.select("doc_id", F.coalesce(F.size(lines), F.lit(0)).alias("lines"), F.coalesce(F.size("numbers"), F.lit(0)).alias("dropped"),
