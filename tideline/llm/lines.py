@@ -34,22 +34,41 @@ def line_words(line) -> F.Column:
     return F.split(F.regexp_replace(line, rf"^{SPACES}|{SPACES}$", ""), SPACES)
 
 
-def document_lines(docs: DataFrame) -> DataFrame:
-    """Lines of ``docs`` (doc_id, text) that hold a word: place (doc_id, text hash, number), line hash and words."""
-    lines = docs.select("doc_id", F.xxhash64("text").alias("version"), F.posexplode(F.split("text", "\n")).alias("number", "raw"))
-    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "version", "number").alias("place")
-    return lines.select(place, line_words("raw").alias("words")).where("words[0] <> ''").select("place", F.xxhash64("words").alias("line"), "words")
+def half_keys(words: list[bytes]) -> list[int]:
+    """Keys of the first and last half; lines that differ in length by one share a way to halve them."""
+    n, digest = len(words), xxhash.xxh64_intdigest
+    keys = {digest(b" ".join(words[:k]), 2 * k) for k in (n // 2, (n - 1) // 2)}
+    return [*keys, *{digest(b" ".join(words[n - k:]), 2 * k + 1) for k in (n // 2, (n - 1) // 2)}]
 
 
-def half_keys(words) -> F.Column:
-    """Keys of the first and last half; lines that differ in length by one share a way to halve them."""
-    size = F.size(words)
-    keys = []
-    for side, half in enumerate((F.floor(size / 2), F.floor((size - 1) / 2), F.floor(size / 2), F.floor((size - 1) / 2))):
-        half = half.cast("int")
-        part = F.slice(words, F.lit(1), half) if side < 2 else F.slice(words, size - half + 1, half)
-        keys.append(F.xxhash64(F.lit(side // 2), half, part))
-    return F.array_distinct(F.array(*keys))
+def document_lines(docs: DataFrame) -> DataFrame:
+    """Lines of ``docs`` (doc_id, text) that hold a word: place (doc_id, text hash, number), hash, words and keys of the halves."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 500):
+                part = batch.slice(start, 500)
+                texts, numbers, sizes, hashes, halves = [], [], [], [], []
+                for i, text in enumerate(part["text"].to_pylist()):
+                    for number, line in enumerate(text.encode().split(b"\n")):
+                        if words := line.split():
+                            texts.append(i)
+                            numbers.append(number)
+                            sizes.append(len(words))
+                            hashes.append(xxhash.xxh64_intdigest(b" ".join(words)))
+                            halves.append(half_keys(words) if len(words) >= MIN_WORDS - 1 else [])
+                counts = np.array([len(h) for h in halves], np.int64)
+                keys = pa.array(np.array([k for h in halves for k in h], np.uint64).view(np.int64))
+                rows = part.select(["doc_id", "version"]).take(pa.array(texts, pa.int64()))
+                yield pa.RecordBatch.from_arrays(
+                    [rows["doc_id"], rows["version"], pa.array(numbers, pa.int32()), pa.array(sizes, pa.int32()),
+                     pa.array(np.array(hashes, np.uint64).view(np.int64)),
+                     pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32()), keys)],
+                    names=["doc_id", "version", "number", "size", "line", "halves"])
+
+    lines = docs.where("text IS NOT NULL").select("doc_id", F.xxhash64("text").alias("version"), "text").mapInArrow(
+        cut, "doc_id long, version long, number int, size int, line long, halves array<long>")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "version", "number").alias("place")
+    return lines.select(place, "line", "size", "halves")
 
 
 def line_variants(words: list[str]) -> np.ndarray:
@@ -80,7 +99,8 @@ def lines_at(docs: DataFrame, places: DataFrame) -> DataFrame:
     """``places`` (line, first) with the words found there in ``docs``."""
     wanted = places.groupBy("first.doc_id", "first.version").agg(F.collect_list(F.struct("first.number", "line", "first")).alias("wanted"))
     found = with_document(docs, wanted).where("wanted IS NOT NULL").select(F.split("text", "\n").alias("lines"), F.explode("wanted").alias("w"))
-    return found.select("w.line", "w.first", line_words(F.get("lines", "w.number")).alias("words"))
+    line = F.regexp_replace(F.get("lines", "w.number"), rf"^{SPACES}|{SPACES}$", "")
+    return found.select("w.line", "w.first", F.split(line, SPACES).alias("words"))
 
 
 def with_document(docs: DataFrame, more: DataFrame) -> DataFrame:
@@ -123,7 +143,7 @@ def earlier_near_lines(docs: DataFrame, distinct: DataFrame) -> DataFrame:
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Places of the lines of ``docs`` that an equal or near-equal line precedes: doc_id, version and numbers (from 0)."""
-    lines = document_lines(docs).select("place", "line", F.size("words").alias("size"), half_keys("words").alias("halves"))
+    lines = stored(document_lines(docs))
     distinct = stored(lines.groupBy("line").agg(F.min("place").alias("first"), F.first("size").alias("size"), F.first("halves").alias("halves")))
     late = earlier_near_lines(docs, distinct).withColumn("late", F.lit(True))
     firsts = distinct.select("line", "first").join(late, "line", "left")
