@@ -34,7 +34,6 @@ CREDENTIAL_PATTERNS = [
 ]
 
 SEVERITY_WEIGHTS = {"CRITICAL": 25, "HIGH": 10, "MEDIUM": 3, "LOW": 1}
-SEVERITY_ORDER = {"CRITICAL": 0, "HIGH": 1, "MEDIUM": 2, "LOW": 3}
 ADMIN_RATIO_LIMIT = 0.2
 TOKEN_DAYS_LIMIT = 90
 
@@ -112,13 +111,6 @@ def credential_exposure_scan(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------- findings
 
-def _finding(ws: DataFrame, check: int, severity: str, category: str, controls: str,
-             condition: F.Column, text: F.Column) -> DataFrame:
-    return ws.where(condition).select(
-        "workspace_url", F.lit(check).alias("check_no"), F.lit(severity).alias("severity"),
-        F.lit(category).alias("category"), F.lit(controls).alias("nist_controls"), text.alias("finding"))
-
-
 def _policy_mode_none(p) -> F.Column:
     d = p["definition"]
     return ((F.get_json_object(d, "$.mode") == "NONE")
@@ -126,70 +118,56 @@ def _policy_mode_none(p) -> F.Column:
             | (F.get_json_object(d, "$.data_security_mode") == "NONE"))
 
 
+def _count(items: str, test) -> F.Column:
+    """How many elements of a list field meet ``test``; unknown answers count."""
+    return F.size(F.filter(F.coalesce(F.col(items), F.array()), lambda x: F.coalesce(test(x), F.lit(True))))
+
+
+def _is(condition: F.Column) -> F.Column:
+    """1 if the condition holds or the setting is missing, else 0."""
+    return F.coalesce(condition, F.lit(True)).cast("int")
+
+
+def configuration_measures() -> dict[str, tuple[str, F.Column, float]]:
+    """For each check its severity, what it measures in a workspace, and the most that is allowed."""
+    users, conf = _size("payload.users"), F.col("payload.workspace_conf")
+    return {
+        "scripts_with_credentials": ("CRITICAL", F.col("_scripts"), 0),
+        "share_of_administrators": ("CRITICAL", F.coalesce(F.try_divide(_admins(), users), F.lit(0.0)), ADMIN_RATIO_LIMIT),
+        "commercial_region": ("HIGH", _is(~_govcloud()), 0),
+        "no_network_allow_list": ("HIGH", _is(_size("payload.ip_lists") == 0), 0),
+        "allow_list_not_enforced": ("HIGH", _is(~conf["enableIpAccessLists"]), 0),
+        "longest_token_days": ("HIGH", F.coalesce(conf["maxTokenLifetimeDays"], F.lit(0)), TOKEN_DAYS_LIMIT),
+        "clusters_with_plain_disks": ("HIGH", _count("payload.clusters", lambda c: ~c["enable_local_disk_encryption"]), 0),
+        "policies_without_isolation": ("HIGH", F.size(F.filter(F.coalesce(F.col("payload.policies"), F.array()), _policy_mode_none)), 0),
+        "clusters_that_never_stop": ("MEDIUM", _count("payload.clusters", lambda c: c["autotermination_minutes"] == 0), 0),
+        "no_cluster_policy": ("MEDIUM", _is(_size("payload.policies") == 0), 0),
+        "no_secret_scope": ("MEDIUM", _is(_size("payload.secrets") == 0), 0),
+        "users_with_personal_mail": ("MEDIUM", F.col("_personal"), 0),
+        "users_of_other_organisations": ("LOW", F.col("_external"), 0),
+        "outgoing_shares": ("LOW", _size("payload.shares"), 0),
+        "notebooks_can_be_exported": ("LOW", _is(conf["enableExportNotebook"]), 0),
+        "results_can_be_downloaded": ("LOW", _is(conf["enableResultsDownloading"]), 0),
+    }
+
+
+def measure_workspaces(ws: DataFrame) -> DataFrame:
+    """One row per workspace and check: severity, observed, allowed and whether the check failed."""
+    kinds = domains_of_users(ws).groupBy("workspace_url").agg(
+        F.sum(F.when(F.col("kind") == "personal", F.col("users"))).alias("_personal"),
+        F.sum(F.when(F.col("kind") == "external", F.col("users"))).alias("_external"))
+    scripts = exposed_scripts(ws).groupBy("workspace_url").agg(F.count("*").alias("_scripts"))
+    known = ws.join(kinds, "workspace_url", "left").join(scripts, "workspace_url", "left").fillna(0, ["_personal", "_external", "_scripts"])
+    rows = F.array(*[F.struct(F.lit(name).alias("check"), F.lit(severity).alias("severity"), observed.cast("double").alias("observed"),
+                              F.lit(float(allowed)).alias("allowed"))
+                     for name, (severity, observed, allowed) in configuration_measures().items()])
+    return known.select("workspace_url", F.explode(rows).alias("m")).select(
+        "workspace_url", "m.*", (F.col("m.observed") > F.col("m.allowed")).alias("failed"))
+
+
 def security_checks(ws: DataFrame) -> DataFrame:
-    """The sixteen configuration checks as finding rows, most severe first."""
-    users = _size("payload.users")
-    admins = _admins()
-    clusters = F.coalesce(F.col("payload.clusters"), F.array())
-    unencrypted = F.size(F.filter(clusters, lambda c: ~F.coalesce(c["enable_local_disk_encryption"], F.lit(False))))
-    no_autoterm = F.size(F.filter(clusters, lambda c: F.coalesce(c["autotermination_minutes"], F.lit(0)) == 0))
-    conf = F.col("payload.workspace_conf")
-    token_days = F.coalesce(conf["maxTokenLifetimeDays"], F.lit(0))
-    domains = domains_of_users(ws)
-    ext = (domains.where(F.col("kind") == "external").groupBy("workspace_url")
-           .agg(F.array_join(F.array_sort(F.collect_list("domain")), ", ").alias("_ext")))
-    personal = (domains.where(F.col("kind") == "personal").groupBy("workspace_url")
-                .agg(F.array_join(F.array_sort(F.collect_list("domain")), ", ").alias("_personal")))
-    w = ws.join(ext, "workspace_url", "left").join(personal, "workspace_url", "left")
-    scripts = exposed_scripts(ws).select(
-        "workspace_url", F.lit(1).alias("check_no"), "severity", "category", F.lit("IA-5, SC-12").alias("nist_controls"),
-        F.format_string("Init script %d contains hard-coded credentials (%s).", F.col("script_no"),
-                        F.col("pattern")).alias("finding"))
-    policies = (ws.select("workspace_url", F.explode("payload.policies").alias("p"))
-                .where(_policy_mode_none(F.col("p")))
-                .select("workspace_url", F.lit(7).alias("check_no"), F.lit("HIGH").alias("severity"),
-                        F.lit("Data Governance").alias("category"), F.lit("AC-3, AC-6").alias("nist_controls"),
-                        F.format_string("Policy '%s' has data security mode NONE.", F.col("p.name")).alias("finding")))
-    export_open = (conf["enableExportNotebook"].isNull() | conf["enableExportNotebook"]
-                   | conf["enableResultsDownloading"].isNull() | conf["enableResultsDownloading"])
-    parts = [
-        scripts,
-        _finding(w, 2, "CRITICAL", "Access Control", "AC-2, AC-6",
-                 (users > 0) & (admins / users > ADMIN_RATIO_LIMIT),
-                 F.format_string("%d/%d users have admin privileges.", admins, users)),
-        _finding(w, 3, "CRITICAL", "FedRAMP Environment", "CA-3, SC-7", ~_govcloud(),
-                 F.format_string("Workspace in commercial region %s, not a government cloud.", F.col("region"))),
-        _finding(w, 4, "HIGH", "Network Security", "SC-7, AC-17", _size("payload.ip_lists") == 0,
-                 F.lit("No IP access lists configured; workspace reachable from any IP.")),
-        _finding(w, 5, "HIGH", "Token Management", "IA-5, AC-2(3)", token_days > TOKEN_DAYS_LIMIT,
-                 F.format_string("Token lifetime %d days exceeds %d.", token_days, F.lit(TOKEN_DAYS_LIMIT))),
-        _finding(w, 6, "HIGH", "Encryption", "SC-28, SC-13", unencrypted > 0,
-                 F.format_string("%d cluster(s) have local disk encryption disabled.", unencrypted)),
-        policies,
-        _finding(w, 8, "HIGH", "Session Management", "AC-12, SC-10", F.lit(True),
-                 F.lit("Session idle timeout should be verified.")),
-        _finding(w, 9, "MEDIUM", "External Access", "AC-2(7), PS-7", F.col("_ext").isNotNull(),
-                 F.concat(F.lit("External domains: "), F.col("_ext"), F.lit("."))),
-        _finding(w, 10, "MEDIUM", "Personal Accounts", "IA-2, AC-2", F.col("_personal").isNotNull(),
-                 F.concat(F.lit("Personal email domains detected: "), F.col("_personal"), F.lit("."))),
-        _finding(w, 11, "MEDIUM", "Audit Logging", "AU-2, AU-3, AU-6", F.lit(True),
-                 F.lit("Verify verbose audit logs are enabled and forwarded.")),
-        _finding(w, 12, "MEDIUM", "Secret Management", "SC-12, SC-28", _size("payload.secrets") <= 1,
-                 F.format_string("Only %d secret scope(s) configured.", _size("payload.secrets"))),
-        _finding(w, 13, "MEDIUM", "Data Sharing", "AC-3, AC-21", _size("payload.shares") > 0,
-                 F.format_string("%d share(s) configured.", _size("payload.shares"))),
-        _finding(w, 14, "MEDIUM", "Cost & Security", "SC-10, AC-12", no_autoterm > 0,
-                 F.format_string("%d cluster(s) have auto-termination disabled.", no_autoterm)),
-        _finding(w, 15, "LOW", "Identity Federation", "IA-2, IA-8", F.lit(True),
-                 F.lit("Verify SAML/OIDC single sign-on is enforced.")),
-        _finding(w, 16, "LOW", "Data Exfiltration", "SC-28, AC-3", F.coalesce(export_open, F.lit(True)),
-                 F.lit("Notebook export or result download is enabled or unset.")),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    order = F.create_map(*[x for k, v in SEVERITY_ORDER.items() for x in (F.lit(k), F.lit(v))])
-    return out.withColumn("severity_rank", F.element_at(order, F.col("severity")))
+    """The failed checks of every workspace as finding rows."""
+    return measure_workspaces(ws).where("failed").drop("failed")
 
 
 def security_findings(spark: SparkSession, root: str) -> DataFrame:
@@ -218,56 +196,49 @@ def security_score(spark: SparkSession, root: str) -> DataFrame:
 
 # ----------------------------------------------------------- compliance
 
-def framework_controls(ws: DataFrame) -> DataFrame:
-    """Controls of HIPAA, FedRAMP, SOC 2 and RBAC evaluated per workspace.
+# What each framework asks for, and the configuration checks that answer it.
+REQUIREMENTS = {
+    "HIPAA": {
+        "access limited to those who need it": ["share_of_administrators", "users_with_personal_mail"],
+        "stored records encrypted": ["clusters_with_plain_disks"],
+        "credentials kept apart from code": ["scripts_with_credentials", "no_secret_scope"],
+        "records leave only on purpose": ["outgoing_shares", "notebooks_can_be_exported", "results_can_be_downloaded"],
+    },
+    "FedRAMP": {
+        "government region": ["commercial_region"],
+        "network boundary": ["no_network_allow_list", "allow_list_not_enforced"],
+        "short-lived credentials": ["longest_token_days", "scripts_with_credentials"],
+        "encrypted storage": ["clusters_with_plain_disks"],
+        "idle sessions end": ["clusters_that_never_stop"],
+    },
+    "SOC2": {
+        "logical access": ["share_of_administrators", "longest_token_days"],
+        "system boundary": ["no_network_allow_list", "allow_list_not_enforced", "users_of_other_organisations"],
+        "controlled change of compute": ["no_cluster_policy", "clusters_that_never_stop"],
+        "confidential data": ["clusters_with_plain_disks", "outgoing_shares"],
+    },
+    "RBAC": {
+        "few administrators": ["share_of_administrators"],
+        "compute governed by policies": ["no_cluster_policy"],
+        "users isolated from each other": ["policies_without_isolation"],
+        "secrets scoped": ["no_secret_scope"],
+    },
+}
 
-    The configuration carries no metastore list, so data-governance controls
-    that need one fail, as they would for a workspace without a metastore.
-    """
-    users = _size("payload.users")
-    admins = _admins()
-    clusters = F.coalesce(F.col("payload.clusters"), F.array())
-    conf = F.col("payload.workspace_conf")
-    has_uc = F.lit(False)
-    has_ip = _size("payload.ip_lists") > 0
-    has_enc = F.forall(clusters, lambda c: F.coalesce(c["enable_local_disk_encryption"], F.lit(False)))
-    has_secrets = _size("payload.secrets") >= 2
-    admin_ok = admins / F.greatest(users, F.lit(1)) <= ADMIN_RATIO_LIMIT
-    token_ok = F.coalesce(conf["maxTokenLifetimeDays"], F.lit(0)) <= TOKEN_DAYS_LIMIT
-    export_off = F.coalesce(~conf["enableExportNotebook"], F.lit(False))
-    download_off = F.coalesce(~conf["enableResultsDownloading"], F.lit(False))
-    policies = F.coalesce(F.col("payload.policies"), F.array())
-    no_none_mode = ~F.exists(policies, lambda p: F.coalesce(_policy_mode_none(p), F.lit(False)))
-    true = F.lit(True)
-    controls = [
-        ("HIPAA", "Access Controls (AC)", admin_ok), ("HIPAA", "Audit Logging (AU)", true),
-        ("HIPAA", "Encryption at Rest (SC-28)", has_enc), ("HIPAA", "Encryption in Transit (SC-8)", true),
-        ("HIPAA", "Data Governance Catalog", has_uc), ("HIPAA", "Secret Management", has_secrets),
-        ("HIPAA", "Network Isolation", has_ip), ("HIPAA", "Data Export Controls", export_off & download_off),
-        ("FedRAMP", "Government Cloud (CA-3)", _govcloud()), ("FedRAMP", "IP Access Lists (SC-7)", has_ip),
-        ("FedRAMP", "Token Lifetime (IA-5)", token_ok), ("FedRAMP", "Encryption (SC-13/SC-28)", has_enc),
-        ("FedRAMP", "Audit Logging (AU-2/AU-3)", true), ("FedRAMP", "Session Management (AC-12)", true),
-        ("FedRAMP", "Least Privilege (AC-6)", admin_ok),
-        ("FedRAMP", "Data Exfiltration (SC-28)", export_off | download_off),
-        ("FedRAMP", "Secret Management (SC-12)", has_secrets),
-        ("SOC2", "Logical Access (CC6.1)", admin_ok & has_uc), ("SOC2", "System Operations (CC7.1)", true),
-        ("SOC2", "Change Management (CC8.1)", true), ("SOC2", "Risk Mitigation (CC9.1)", has_ip & has_enc),
-        ("SOC2", "Monitoring (CC7.2)", true), ("SOC2", "Data Classification", has_uc),
-        ("RBAC", "Catalog Enabled", has_uc), ("RBAC", "Group-Based Access", _size("payload.groups") >= 2),
-        ("RBAC", "Least Privilege (Admins)", admin_ok), ("RBAC", "Cluster Policies", _size("payload.policies") > 0),
-        ("RBAC", "Data Security Mode", no_none_mode), ("RBAC", "Secret Scope Isolation", has_secrets),
-    ]
-    rows = F.array(*[F.struct(F.lit(f).alias("framework"), F.lit(n).alias("control"),
-                              F.coalesce(p, F.lit(False)).alias("passed")) for f, n, p in controls])
-    c = ws.select("workspace_url", F.explode(rows).alias("c")).select("workspace_url", "c.*")
-    w = Window.partitionBy("workspace_url", "framework")
-    pct = F.round(100.0 * F.sum(F.col("passed").cast("int")).over(w) / F.count("*").over(w)).cast("int")
-    c = c.withColumn("framework_score", pct)
-    status = (F.when(F.col("framework_score") >= 80, "COMPLIANT").when(F.col("framework_score") >= 50, "PARTIAL")
-              .otherwise("NON-COMPLIANT"))
-    return c.select("workspace_url", "framework", "control",
-                    F.when(F.col("passed"), "PASS").otherwise("FAIL").alias("status"),
-                    "framework_score", status.alias("framework_status"))
+
+def framework_controls(ws: DataFrame) -> DataFrame:
+    """Requirements of four frameworks per workspace; one passes when none of its checks failed."""
+    failed = measure_workspaces(ws).groupBy("workspace_url").agg(
+        F.collect_list(F.when(F.col("failed"), F.col("check"))).alias("_failed"))
+    rows = F.array(*[F.struct(F.lit(framework).alias("framework"), F.lit(asked).alias("control"),
+                              (~F.arrays_overlap("_failed", F.array(*map(F.lit, checks)))).alias("passed"))
+                     for framework, asks in REQUIREMENTS.items() for asked, checks in asks.items()])
+    c = failed.select("workspace_url", F.explode(rows).alias("c")).select("workspace_url", "c.*")
+    share = F.avg(F.col("passed").cast("int")).over(Window.partitionBy("workspace_url", "framework"))
+    score = F.round(100 * share).cast("int")
+    status = F.when(score >= 80, "COMPLIANT").when(score >= 50, "PARTIAL").otherwise("NON-COMPLIANT")
+    return c.select("workspace_url", "framework", "control", F.when(F.col("passed"), "PASS").otherwise("FAIL").alias("status"),
+                    score.alias("framework_score"), status.alias("framework_status"))
 
 
 def compliance_controls(spark: SparkSession, root: str) -> DataFrame:

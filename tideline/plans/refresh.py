@@ -130,7 +130,7 @@ def refresh_usage_snapshot(spark: SparkSession, root: str, warehouse: str, snaps
                            ) -> DataFrame:
     """Append every usage and audit result to its snapshot table with one snapshot id and time.
 
-    Finding rows get stable ids ``SEC-001``.. within the snapshot.  Re-running
+    A finding's id names its workspace and check, so it is the same in every snapshot.  Re-running
     with the same ``snapshot_id`` replaces that snapshot's rows (partitioned
     by snapshot id), so a retried run does not duplicate history.
     """
@@ -140,10 +140,7 @@ def refresh_usage_snapshot(spark: SparkSession, root: str, warehouse: str, snaps
     for table, build in SNAPSHOT_TABLES.items():
         df = build(spark, root)
         if table == "security_findings":
-            from pyspark.sql import Window
-
-            w = Window.partitionBy("workspace_url").orderBy("severity_rank", "check_no", "finding")
-            df = df.withColumn("finding_id", F.format_string("SEC-%03d", F.row_number().over(w)))
+            df = df.withColumn("finding_id", F.concat_ws("/", "workspace_url", "check"))
         path = os.path.join(warehouse, "snapshots", table)
         (df.withColumn("snapshot_id", F.lit(sid)).withColumn("snapshot_ts", stamp)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("snapshot_id").parquet(path))
