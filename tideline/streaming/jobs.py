@@ -189,9 +189,9 @@ def bronze_summary(spark: SparkSession, warehouse: str) -> DataFrame:
 CONCURRENCY_WATERMARK = "7 days"
 
 
-def _windows(events: DataFrame, exact: bool) -> DataFrame:
-    distinct = F.count_distinct("player_id") if exact else F.approx_count_distinct("player_id", 0.02)
-    g = events.groupBy(F.window("timestamp", "5 minutes").alias("w"), "game_title").agg(distinct.alias("active_players"))
+def _windows(events: DataFrame) -> DataFrame:
+    players = F.size(F.collect_set("player_id"))
+    g = events.groupBy(F.window("timestamp", "5 minutes").alias("w"), "game_title").agg(players.alias("active_players"))
     return g.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "game_title",
                     F.col("active_players").cast("bigint").alias("active_players"))
 
@@ -200,21 +200,22 @@ def concurrency_stream(spark: SparkSession, source_dir: str, schema: T.StructTyp
                        files_per_batch: int = 1) -> None:
     """Five-minute active players per game, windows appended once the watermark closes them.
 
-    When the available input is exhausted the windows still open (end after
-    the final watermark) are final too; they are computed from the source in
-    one batch pass and written next to the stream's output.
+    Windows still open when the available input is exhausted are computed from
+    the source in one batch pass and written next to the stream's output.  They
+    are found by their absence from the closed windows, so a further run
+    replaces the open ones and repeats nothing.
     """
     events = file_stream(spark, source_dir, schema, files_per_batch).withWatermark("timestamp", CONCURRENCY_WATERMARK)
-    progress = run_available(_windows(events, exact=False), checkpoint, sink_path=os.path.join(out_dir, "closed"))
-    watermark = (progress or {}).get("eventTime", {}).get("watermark")
-    remaining = spark.read.schema(schema).parquet(source_dir)
-    if watermark:
-        wm = dt.datetime.fromisoformat(watermark.replace("Z", "+00:00"))
-        remaining = remaining.where(F.col("timestamp") >= F.lit(wm - dt.timedelta(minutes=5)))
-    flushed = _windows(remaining, exact=True)
-    if watermark:
-        flushed = flushed.where(F.col("window_end") > F.lit(wm))
-    flushed.write.mode("overwrite").parquet(os.path.join(out_dir, "open_at_end"))
+    run_available(_windows(events), checkpoint, sink_path=os.path.join(out_dir, "closed"))
+    arrived = spark.read.schema(schema).parquet(source_dir)
+    latest = arrived.agg(F.max("timestamp")).first()[0]
+    if latest is not None:
+        # an hour more than the watermark leaves open; what the stream has closed is taken out again
+        arrived = arrived.where(F.col("timestamp") >= F.lit(latest) - F.expr(f"INTERVAL {CONCURRENCY_WATERMARK}") - F.expr("INTERVAL 1 HOUR"))
+    closed = spark.read.parquet(os.path.join(out_dir, "closed")).select("window_start", F.col("game_title").alias("_game"))
+    same = (F.col("w.window_start") == F.col("c.window_start")) & F.col("w.game_title").eqNullSafe(F.col("c._game"))
+    still_open = _windows(arrived).alias("w").join(closed.alias("c"), same, "left_anti")
+    still_open.write.mode("overwrite").parquet(os.path.join(out_dir, "open_at_end"))
 
 
 def concurrency_result(spark: SparkSession, out_dir: str) -> DataFrame:
