@@ -217,11 +217,15 @@ def retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
     return cohort_retention(read_table(spark, root, "player_events"))
 
 
-def daily_active_history(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """DAU per day and game with HyperLogLog++ (bounded memory per group)."""
-    e = distinct_player_events(events)
-    return e.groupBy(F.to_date("timestamp").alias("event_date"), "game_title").agg(
-        F.approx_count_distinct("player_id", rsd).alias("dau"), F.count("*").alias("events"))
+def daily_active_history(events: DataFrame) -> DataFrame:
+    """Players and events per day and game.
+
+    Counted exactly in two grouped steps: first one row per player, day and
+    game, which is combined before the shuffle, then the players.
+    """
+    players = distinct_player_events(events).groupBy(F.to_date("timestamp").alias("event_date"), "game_title", "player_id").agg(
+        F.count("*").alias("events"))
+    return players.groupBy("event_date", "game_title").agg(F.count("player_id").alias("dau"), F.sum("events").alias("events"))
 
 
 def daily_active_players_approx(spark: SparkSession, root: str) -> DataFrame:

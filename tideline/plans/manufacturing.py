@@ -11,6 +11,7 @@ production KPIs.  The ``(spark, root)`` functions read the raw tables from
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -337,10 +338,13 @@ def erp_orders_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 def enrich_orders(orders: DataFrame, as_of: dt.date = DEFAULT_AS_OF, consumption: float = 0.02) -> DataFrame:
     """Running stock per (site, component), days of stock left and a status."""
-    w = Window.partitionBy("site", "component").orderBy("order_date")  # RANGE frame: ties share
     dated = F.col("order_date").isNotNull()
-    cum = F.sum(F.when(dated, F.col("quantity"))).over(w)
-    df = orders.withColumn("_cum", F.when(dated, cum))
+    # one row per day first, so a part that is ordered all the time costs one row a day in the running total
+    days = (orders.where(dated).groupBy(F.col("site").alias("_site"), F.col("component").alias("_part"), F.col("order_date").alias("_day"))
+            .agg(F.sum(F.coalesce("quantity", F.lit(0))).alias("_q")))
+    days = days.withColumn("_cum", F.sum("_q").over(Window.partitionBy("_site", "_part").orderBy("_day"))).drop("_q")
+    same = (F.col("site").eqNullSafe(F.col("_site")) & F.col("component").eqNullSafe(F.col("_part")) & (F.col("order_date") == F.col("_day")))
+    df = orders.join(days, same, "left").drop("_site", "_part", "_day")
     # exact decimal arithmetic so that halves round away from zero as written (0.02 is not a binary fraction)
     rate_dec = F.lit(consumption).cast("decimal(10,6)")
     cum_dec = F.col("_cum").cast("decimal(28,0)")
@@ -391,3 +395,33 @@ def demand_by_day(orders: DataFrame) -> DataFrame:
 
 def daily_demand_series(spark: SparkSession, root: str) -> DataFrame:
     return demand_by_day(erp_orders_upsert(spark, root))
+
+
+# ------------------------------------------------------------- fulfilment
+
+def order_fulfilment_of(orders: DataFrame, receipts: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Received quantity, fulfilled share, days until due and overdue flag of every current order.
+
+    Corrected receipts replace earlier ones; returns subtract; receipts of
+    unknown orders are left out.
+    """
+    latest = latest_version(receipts.select("receipt_id", "order_id", "quantity", "_ingested_at"), "receipt_id")
+    got = latest.groupBy("order_id").agg(F.sum("quantity").cast("bigint").alias("fulfilled_qty"))
+    qty, due, done = F.col("order_qty"), F.col("due_date"), F.col("fulfilled_qty")
+    rows = current_orders(orders).join(got, "order_id", "left").select(
+        "order_id", "batch_id", "site", "component", F.col("quantity").alias("order_qty"),
+        F.coalesce("fulfilled_qty", F.lit(0).cast("bigint")).alias("fulfilled_qty"), F.col("expected_delivery").alias("due_date"))
+    return rows.select(
+        "order_id", "batch_id", "site", "component", "order_qty", "fulfilled_qty",
+        F.when(qty > 0, 100.0 * done / qty).alias("fulfillment_pct"), "due_date", F.datediff(due, F.lit(as_of)).alias("days_until_due"),
+        F.coalesce((due < F.lit(as_of)) & (done < qty), F.lit(False)).alias("is_overdue"))
+
+
+def order_fulfilment(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF, warehouse: str | None = None) -> DataFrame:
+    """Fulfilment of all orders; with ``warehouse`` it also replaces the silver table there."""
+    result = order_fulfilment_of(read_table(spark, root, "erp_orders"), read_table(spark, root, "order_receipts"), as_of)
+    if warehouse is None:
+        return result
+    path = os.path.join(warehouse, "silver", "order_fulfilment")
+    result.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -535,3 +535,26 @@ def detection_rule_counts(apps: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> Da
 
 def detection_counts(spark: SparkSession, root: str) -> DataFrame:
     return detection_rule_counts(read_table(spark, root, "applications"))
+
+
+def case_headline_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """One row with the headline figures of the case dashboard: statuses, data-quality issues and flagged applications."""
+    apps = read_table(spark, root, "applications", ["application_id", "a_number", "status"])
+    statuses = apps.agg(F.count("*").alias("total_applications"),
+                        *[F.count_if(F.col("status") == s).alias(s.lower()) for s in ("APPROVED", "DENIED", "PENDING", "RECEIVED")])
+    rate = F.coalesce(F.try_divide(100.0 * F.col("approved"), F.col("total_applications")), F.lit(0.0))
+    missing = missing_field_profile(spark, root).agg(
+        F.sum(F.when(F.col("field") == "*", F.col("total"))).alias("total_records"),
+        F.sum(F.when(F.col("field") != "*", F.col("missing"))).alias("total_missing"))
+    holders = apps.where("a_number IS NOT NULL").groupBy("a_number").agg(F.count("*").alias("n")).agg(F.count_if(F.col("n") > 1).alias("_shared"))
+    dates = date_error_report(spark, root).agg(F.count("*").alias("_dates"))
+    alerts = composite_alerts(spark, root).agg(
+        F.count("*").alias("flagged_applications"), F.count_if(F.col("risk_level") == "CRITICAL").alias("critical_applications"),
+        F.count_if(F.col("risk_level") == "HIGH").alias("high_applications"), F.sum("total_flags").alias("total_flags"))
+    row = statuses.withColumn("approval_rate", rate)
+    for part in (missing, holders, dates, alerts):  # one row each
+        row = row.crossJoin(part)
+    row = row.fillna(0).withColumn("quality_issues", F.col("total_missing") + F.col("_shared") + F.col("_dates"))
+    names = ["total_applications", "approved", "denied", "pending", "received", "approval_rate", "total_records", "total_missing",
+             "quality_issues", "flagged_applications", "critical_applications", "high_applications", "total_flags"]
+    return row.select(*[F.col(n) if n == "approval_rate" else F.col(n).cast("bigint").alias(n) for n in names])

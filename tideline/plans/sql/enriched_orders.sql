@@ -3,7 +3,7 @@ WITH o AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY _ingested_at DESC) AS rn FROM erp_orders)
   WHERE rn = 1
 ), c AS (
-  SELECT *, CASE WHEN order_date IS NOT NULL THEN sum(CASE WHEN order_date IS NOT NULL THEN quantity END)
+  SELECT *, CASE WHEN order_date IS NOT NULL THEN sum(CASE WHEN order_date IS NOT NULL THEN coalesce(quantity, 0) END)
       OVER (PARTITION BY site, component ORDER BY order_date RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) END AS cum
   FROM o
 ), s AS (

@@ -201,7 +201,9 @@ def monthly_matrix(billing: DataFrame, as_of: dt.date = DEFAULT_AS_OF_DATE, days
     grid = (b.select("billing_origin_product").distinct()
             .select("billing_origin_product", F.explode(F.array(*[F.lit(x) for x in months])).alias("month"))
             .join(present, "month", "left_semi"))
-    return grid.join(sums, ["month", "billing_origin_product"], "left").select(
+    sums = sums.withColumnRenamed("month", "_month").withColumnRenamed("billing_origin_product", "_product")
+    same = (F.col("month") == F.col("_month")) & F.col("billing_origin_product").eqNullSafe(F.col("_product"))
+    return grid.join(sums, same, "left").select(
         "month", "billing_origin_product", F.round(F.coalesce(F.col("_u"), F.lit(0.0)), 2).alias("total_units"))
 
 

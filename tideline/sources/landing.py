@@ -99,7 +99,10 @@ def distinct_deliveries(lines: DataFrame) -> DataFrame:
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add ``_keys`` (top-level keys, null unless one JSON object) and ``_reason``."""
-    keys = F.json_object_keys(F.col("line"))
+    # the parser ignores what follows a value, so the line must also hold up as the only element of a list and a field
+    alone = ((F.json_array_length(F.concat(F.lit("["), "line", F.lit("]"))) == 1)
+             & F.json_object_keys(F.concat(F.lit('{"line":'), "line", F.lit("}"))).isNotNull())
+    keys = F.when(alone, F.json_object_keys(F.col("line")))
     reason = (F.when(F.trim(F.col("line")) == "", F.lit(REASON_EMPTY))
               .when(keys.isNull(), F.lit(REASON_NOT_OBJECT)))
     return lines.withColumn("_keys", keys).withColumn("_reason", reason)
