@@ -26,7 +26,7 @@ from tideline.sources.tables import read_table
 
 MIN_WORDS = 8  # shorter lines only count as repeated when they are equal
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
-VARIANTS = "key long, line long"
+VARIANTS = "key long, rank long"
 
 
 def line_words(line) -> F.Column:
@@ -115,22 +115,22 @@ def earlier_near_lines(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     """Lines of ``distinct`` (line, first, size, halves) that a near duplicate precedes: (line,)."""
     halves = distinct.where(F.col("size") >= MIN_WORDS - 1).select("line", "first", F.explode("halves").alias("half"))
     common = halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    likely = settle(lines_at(docs, halves.join(common, "half").select("line", "first").distinct()))
+    likely = lines_at(docs, halves.join(common, "half").select("line", "first").distinct()).dropDuplicates(["line"])
+    # ranks follow the order of the lines and are all that the many variants have to carry
+    likely = settle(likely.orderBy("first").select("line", "words", F.monotonically_increasing_id().alias("rank")))
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 part = batch.slice(start, 1000)
                 keys = [line_variants(words) for words in part["words"].to_pylist()]
-                lines = np.repeat(part["line"].to_numpy(), [len(k) for k in keys])
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(lines)], names=["key", "line"])
-
-    variants = likely.select("line", "words").mapInArrow(emit, VARIANTS)
-    placed = variants.join(likely.select("line", "first"), "line")
-    earliest = placed.groupBy("key").agg(F.min(F.struct("first", "line")).alias("least"), F.count("*").alias("n")).where("n > 1")
-    pairs = placed.join(earliest, "key").where("line <> least.line").select("line", F.col("least.line").alias("other")).distinct()
-    words = likely.select("line", "words")
-    met = pairs.join(words, "line").join(words.select(F.col("line").alias("other"), F.col("words").alias("other_words")), "other")
+                ranks = np.repeat(part["rank"].to_numpy(), [len(k) for k in keys])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(ranks)], names=["key", "rank"])
+
+    variants = likely.select("rank", "words").mapInArrow(emit, VARIANTS)
+    earliest = variants.groupBy("key").agg(F.min("rank").alias("other"), F.max("rank").alias("last")).where("other < last").drop("last")
+    pairs = variants.join(earliest, "key").where("rank <> other").select("rank", "other").distinct()
+    met = pairs.join(likely, "rank").join(likely.select(F.col("rank").alias("other"), F.col("words").alias("other_words")), "other")
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
