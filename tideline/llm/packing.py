@@ -27,8 +27,8 @@ from tideline.sources.tables import read_table
 WINDOW = 4096
 END_ID = 2
 SHARD_PIECES = 50_000
-CACHED_WORDS = 1_000_000  # words whose ids a worker remembers before it starts afresh
-TEXTS_AT_ONCE = 2000
+CACHED_WORDS = 250_000  # words whose ids a worker remembers before it starts afresh
+TEXTS_AT_ONCE = 1000
 MARK = "\x1e"  # set between words that are encoded in one go
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
