@@ -6,10 +6,12 @@ import datetime as dt
 import os
 import tempfile
 
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tideline.functions.filters import in_sets, last_days, optional_equals, prefix_any, search
-from tideline.sources.sinks import append_snapshot, create_table_ddl
+from tideline.plans import refresh, risk
+from tideline.sources.sinks import append_snapshot, create_table_ddl, merge_table, stored_table
 
 
 def test_filters_combine_as_documented(spark):
@@ -39,3 +41,26 @@ def test_ddl_and_snapshot_replace_only_their_snapshot(spark):
     append_snapshot(df.union(df), path, "s1")
     counts = {r["snapshot_id"]: r["count"] for r in spark.read.parquet(path).groupBy("snapshot_id").count().collect()}
     assert counts == {"s1": 2, "s2": 1}
+
+
+def test_merge_keeps_the_latest_version_of_each_key(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="tideline-test-"), "orders")
+    schema = "order_id string, quantity int, _ingested_at timestamp"
+    day = [dt.datetime(2024, 3, d) for d in (1, 2, 3)]
+    first = spark.createDataFrame([("a", 1, day[1]), ("b", None, day[0]), ("b", None, day[0])], schema)
+    second = spark.createDataFrame([("a", 9, day[0]), ("b", 0, day[2]), ("c", -4, day[0])], schema)
+    want = {("a", 1, day[1]), ("b", 0, day[2]), ("c", -4, day[0])}
+    assert stored_table(spark, path) is None
+    assert merge_table(first, path, "order_id").count() == 2
+    for _ in range(2):  # the second merge of the same rows changes nothing
+        rows = merge_table(second, path, "order_id").collect()
+        assert len(rows) == 3 and set(map(tuple, rows)) == want
+
+
+def test_risk_history_grows_and_gives_the_trend(spark, sf0001):
+    path = os.path.join(tempfile.mkdtemp(prefix="tideline-test-"), "risk_summary")
+    assert refresh.write_layer_table(spark, sf0001, path, risk.risk_summary, "history") == 1
+    assert refresh.write_layer_table(spark, sf0001, path, risk.risk_summary, "history") == 2
+    assert {r["risk_trend"] for r in spark.read.parquet(path).collect()} == {"Stable"}
+    lower = spark.read.parquet(path).withColumn("total_financial_risk", F.col("total_financial_risk") - 0.6)
+    assert risk.risk_summary(spark, sf0001, lower).first()["risk_trend"] == "Increasing"

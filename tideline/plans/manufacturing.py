@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tideline.functions import greatest_strict, norm_text, uniform_hash
 from tideline.operators import first_delivery, latest_version
 from tideline.sources import read_table
+from tideline.sources.sinks import merge_table
 
 TELEMETRY_COLUMNS = ["event_id", "timestamp", "asset_id", "site", "machine_type", "vibration_hz",
                      "temp_c", "spindle_rpm", "tool_wear_index", "feed_rate"]
@@ -332,8 +333,12 @@ def current_orders(orders: DataFrame) -> DataFrame:
     return latest_version(orders.select(*ORDER_COLUMNS), "order_id")
 
 
-def erp_orders_upsert(spark: SparkSession, root: str) -> DataFrame:
-    return current_orders(read_table(spark, root, "erp_orders"))
+def erp_orders_upsert(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Current orders; with ``warehouse`` the delivered rows are merged into the table stored there."""
+    orders = read_table(spark, root, "erp_orders")
+    if warehouse is None:
+        return current_orders(orders)
+    return merge_table(orders.select(*ORDER_COLUMNS), os.path.join(warehouse, "silver", "current_orders"), "order_id")
 
 
 def enrich_orders(orders: DataFrame, as_of: dt.date = DEFAULT_AS_OF, consumption: float = 0.02) -> DataFrame:

@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +21,10 @@ from pyspark.sql import functions as F
 from tideline.plans import audit, finance, gaming, healthcare, manufacturing, risk, usage
 from tideline.session import ensure_checkpoint_dir
 from tideline.sources import landing, table_path
+from tideline.sources.sinks import stored_table
 
-# silver and gold tables of each vertical: name → (layer, builder(spark, root), write mode)
+# silver and gold tables of each vertical: name → (layer, builder(spark, root), write mode);
+# a "history" table is appended to, and its builder also takes the rows stored so far (None at first)
 VERTICALS = {
     "manufacturing": {
         "cnc_anomalies": ("silver", manufacturing.cnc_anomaly_scoring, "overwrite"),
@@ -67,6 +70,7 @@ VERTICALS = {
         "compliance_scores": ("gold", risk.compliance_scores, "overwrite"),
         "active_alerts": ("gold", risk.active_alerts, "overwrite"),
         "user_risk_profiles": ("gold", risk.user_risk_profiles, "overwrite"),
+        "risk_summary": ("gold", risk.risk_summary, "history"),
     },
 }
 
@@ -79,8 +83,13 @@ def fresh_folder(spark: SparkSession, prefix: str) -> str:
     return path
 
 
-def _write(df: DataFrame, path: str, mode: str) -> None:
-    df.write.mode(mode).parquet(path)
+def write_layer_table(spark: SparkSession, root: str, path: str, build: Callable[..., DataFrame], mode: str) -> int:
+    """Build one silver or gold table, write it to ``path`` and return the rows it has now."""
+    if mode == "history":
+        build(spark, root, stored_table(spark, path)).write.mode("append").parquet(path)
+    else:
+        build(spark, root).write.mode(mode).parquet(path)
+    return spark.read.parquet(path).count()
 
 
 def run_vertical(spark: SparkSession, root: str, warehouse: str, vertical: str = "manufacturing",
@@ -99,8 +108,7 @@ def run_vertical(spark: SparkSession, root: str, warehouse: str, vertical: str =
         landing.write_bronze(spark, root, warehouse)
     for table, (layer, build, write_mode) in VERTICALS[vertical].items():
         path = os.path.join(warehouse, layer, table)
-        _write(build(spark, root), path, write_mode)
-        written.append((layer, table, spark.read.parquet(path).count()))
+        written.append((layer, table, write_layer_table(spark, root, path, build, write_mode)))
     return spark.createDataFrame(written, "layer string, table_name string, rows bigint")
 
 
