@@ -237,7 +237,32 @@ def test_running_counts_per_group_match_brute_force(spark):
     rng = random.Random(12)
     rows = [(rng.choice(["a", "b", None]), float(rng.randint(0, 60))) for _ in range(600)]
     counts = spark.createDataFrame(rows, "g string, x double").groupBy("g", "x").agg(F.count("*").alias("c"))
-    for r in running_counts(counts, "x", "c", "g", partitions=5).collect():
+    for r in running_counts(counts, "x", "c", "g").collect():
         same = [x for g, x in rows if g == r["g"]]
         assert r["_below"] == sum(1 for x in same if x < r["x"])
         assert r["_n"] == len(same)
+
+
+def test_running_counts_over_all_magnitudes(spark):
+    from tideline.operators.selection import running_counts
+
+    rng = random.Random(5)
+    values = [rng.choice([-1, 1]) * 10 ** rng.uniform(-12, 15) for _ in range(400)] + [0.0, float("inf"), float("-inf")]
+    df = spark.createDataFrame([(x,) for x in values + values[:50] + [float("nan")]], "x double")
+    got = {r["x"]: r["_below"] for r in running_counts(df.groupBy("x").agg(F.count("*").alias("c")), "x", "c").collect()}
+    everything = values + values[:50]
+    assert [got[x] for x in values] == [sum(y < x for y in everything) for x in values]
+    assert max(got.values()) == len(everything)  # NaN is above every number
+
+
+def test_running_counts_do_not_depend_on_exchange_reuse(spark):
+    from tideline.operators.selection import running_counts
+
+    counts = spark.range(1_000_000).select((F.col("id") * 0.37).alias("x"), F.lit(1).alias("c"))
+    for reuse in ("true", "false"):
+        spark.conf.set("spark.sql.exchange.reuse", reuse)
+        try:
+            wrong = running_counts(counts, "x", "c").where(F.col("_below") != F.round(F.col("x") / 0.37)).count()
+        finally:
+            spark.conf.unset("spark.sql.exchange.reuse")
+        assert wrong == 0

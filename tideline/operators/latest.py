@@ -1,9 +1,10 @@
 """One row per key: first delivery, latest version, latest value.
 
-All variants are grouped aggregates (``min_by`` / ``max_by`` over a struct)
-rather than ``row_number`` windows: the aggregate runs a partial step before
-the shuffle, so repeated deliveries collapse map-side and a hot key is
-reduced to one buffer per task instead of being sorted whole in one task.
+All variants are grouped aggregates (the smallest or greatest struct of a
+key's rows) rather than ``row_number`` windows: the aggregate runs a partial
+step before the shuffle, so repeated deliveries collapse map-side and a hot key
+is reduced to one buffer per task instead of being sorted whole in one task.
+The struct is both order and payload, so each column is shuffled once.
 """
 
 from __future__ import annotations
@@ -27,13 +28,10 @@ def one_per_key(df: DataFrame, key: str | Sequence[str], order: str | Sequence[s
     """
     keys = _as_list(key)
     order_cols = _as_list(order)
-    rest = [c for c in df.columns if c not in keys]
-    tie = [c for c in rest if c not in order_cols]
-    ordering = F.struct(*[F.col(c) for c in order_cols + tie])
-    payload = F.struct(*[F.col(c) for c in rest])
-    pick = F.max_by if latest else F.min_by
-    out = df.groupBy(*keys).agg(pick(payload, ordering).alias("_row"))
-    return out.select(*keys, *[F.col("_row")[c].alias(c) for c in rest]).select(*df.columns)
+    rest = order_cols + [c for c in df.columns if c not in keys + order_cols]
+    pick = F.max if latest else F.min
+    out = df.groupBy(*keys).agg(pick(F.struct(*rest)).alias("_row"))
+    return out.select(*[F.col(c) if c in keys else F.col("_row")[c].alias(c) for c in df.columns])
 
 
 def first_delivery(df: DataFrame, key: str | Sequence[str], ingested: str = "_ingested_at") -> DataFrame:

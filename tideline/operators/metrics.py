@@ -26,7 +26,7 @@ def exact_percentiles(df: DataFrame, value: str, probs: Sequence[float], group:
 
     keys = [group] if group else []
     counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_c"))
-    # running counts by range partitions: no task orders all distinct values of a group
+    # running counts by buckets of values: no task orders all distinct values of a group
     ranked = running_counts(counts, value, "_c", group).select(
         *keys, value, F.col("_below").alias("_lo"), (F.col("_below") + F.col("_c")).alias("_hi"), "_n")
     # value at 0-based rank r: the row with _lo <= r < _hi
@@ -57,7 +57,7 @@ def binary_curve(scored: DataFrame, score: str, label: str) -> DataFrame:
 
     counts = scored.groupBy(F.col(score).alias("t")).agg(
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"))
-    # s >= t counts are totals minus the counts strictly below t (range-partitioned running sums)
+    # s >= t counts are totals minus the counts strictly below t (running sums by buckets)
     r = running_counts(counts, "t", ["pos", "neg"])
     return r.select("t", "pos", "neg", (F.col("_n_pos") - F.col("_below_pos")).alias("tp"),
                     (F.col("_n_neg") - F.col("_below_neg")).alias("fp"),

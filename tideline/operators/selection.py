@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKETS = 1 << 16
+VALUE_BUCKETS = 1 << 14  # per factor e between values
 
 
 def _join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
@@ -56,33 +57,40 @@ def kth_by_group(df: DataFrame, groups: Sequence[str], value: str, order: Sequen
     return picked.select(*g, F.struct(*order).alias(alias))
 
 
-def running_counts(counts: DataFrame, value: str, count: str | Sequence[str], group: str | None = None,
-                   partitions: int | None = None) -> DataFrame:
+def value_bucket(value: str) -> Column:
+    """Number of the bucket a numeric value falls into; larger values never get a smaller number.
+
+    Buckets are even near zero and widen with the value, so amounts of any
+    magnitude spread over many of them.  NaN comes last, null stays null.
+    """
+    v = F.col(value).cast("double")
+    return F.when(F.isnan(v), F.lit((1 << 63) - 1)).otherwise(F.floor(F.signum(v) * F.log1p(F.abs(v)) * VALUE_BUCKETS))
+
+
+def running_counts(counts: DataFrame, value: str, count: str | Sequence[str], group: str | None = None) -> DataFrame:
     """Add ``_below`` (sum of ``count`` over smaller values of the same group) and ``_n`` (group total).
 
     With several count columns the outputs are ``_below_<col>`` and ``_n_<col>``.
     ``counts`` holds one row per (group, value).  Instead of ordering a whole
-    group in one task, rows are range-partitioned by (group, value): each range
-    partition computes its running sums locally and adds the totals of the
-    earlier partitions, which form a table of one row per (partition, group).
-    Equal values always fall into the same range partition.
+    group in one task, each bucket of values gets its own running sums and adds
+    the totals of the buckets before it.  The bucket follows from the value
+    alone, so a recomputed partition gives the same result.
     """
     cols = [count] if isinstance(count, str) else list(count)
     keys = [group] if group else []
-    n_parts = partitions or int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = counts.repartitionByRange(n_parts, *keys, value).withColumn("_pid", F.spark_partition_id())
-    local = Window.partitionBy("_pid", *keys).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    rows = counts.withColumn("_bucket", value_bucket(value))
+    local = Window.partitionBy("_bucket", *keys).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
     for c in cols:
-        ranged = ranged.withColumn(f"_lb_{c}", F.coalesce(F.sum(c).over(local), F.lit(0)))
-    totals = ranged.groupBy("_pid", *keys).agg(*[F.sum(c).alias(f"_pt_{c}") for c in cols])
-    earlier = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_pid", *keys,
+        rows = rows.withColumn(f"_lb_{c}", F.coalesce(F.sum(c).over(local), F.lit(0)))
+    totals = counts.groupBy(value_bucket(value).alias("_bucket"), *keys).agg(*[F.sum(c).alias(f"_pt_{c}") for c in cols])
+    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_bucket", *keys,
                             *[F.coalesce(F.sum(f"_pt_{c}").over(earlier), F.lit(0)).alias(f"_off_{c}") for c in cols],
                             *[F.sum(f"_pt_{c}").over(Window.partitionBy(*keys)).alias(f"_n_{c}") for c in cols])
-    out = _join(ranged, offsets, ["_pid", *keys])
+    out = _join(rows, offsets, ["_bucket", *keys])
     for c in cols:
         out = out.withColumn(f"_below_{c}", F.col(f"_off_{c}") + F.col(f"_lb_{c}")).drop(f"_off_{c}", f"_lb_{c}")
-    out = out.drop("_pid")
+    out = out.drop("_bucket")
     if isinstance(count, str):
         out = out.withColumnRenamed(f"_below_{count}", "_below").withColumnRenamed(f"_n_{count}", "_n")
     return out

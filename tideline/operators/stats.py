@@ -37,7 +37,7 @@ def percent_rank_avg(df: DataFrame, value: str, alias: str) -> DataFrame:
     """pandas-style ``rank(pct=True)`` (average ties) of ``value`` over all rows.
 
     Computed on the distinct values with their counts; the running counts come
-    from range partitions (``running_counts``), so no single task orders all
+    from buckets of values (``running_counts``), so no single task orders all
     distinct values.
     """
     from tideline.operators.selection import running_counts
