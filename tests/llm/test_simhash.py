@@ -83,3 +83,10 @@ def test_walk_in_chunks_equals_all_pairs(spark, monkeypatch):
 def test_one_of_each_group_stays(odd_documents):
     ids = sorted(r.doc_id or -1 for r in simhash.drop_near_duplicates(odd_documents).collect())
     assert ids.count(7) <= 1 and 1 in ids and 2 not in ids and 4 not in ids and -1 in ids
+
+
+def test_texts_under_one_id_are_judged_apart(documents):
+    """A copy under an id must not take another text with the same id along."""
+    first, second = ("".join(f"{w}{i} " for i in range(60)) for w in ("red", "blue"))
+    docs = documents([(1, first, "en", "a"), (2, first, "en", "a"), (2, second, "en", "a"), (3, second, "en", "b")])
+    assert sorted((r.doc_id, r.text) for r in simhash.drop_near_duplicates(docs).collect()) == [(1, first), (2, second)]

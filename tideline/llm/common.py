@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from tideline.session import ensure_checkpoint_dir
 # ASCII white space and runs of anything else, as Java regular expressions.
 SPACES = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
+NO_ID = -(2**63)  # stands for a null doc_id where keys are compared
 
 
 def settle(df: DataFrame) -> DataFrame:
@@ -31,6 +34,25 @@ def stored(df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def row_ranges(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
+    """Ranges (start, end) that cut rows of these sizes into parts of about ``limit``; a larger row is a part of its own.
+
+    Tasks that widen texts into arrays work on one part at a time, so their
+    memory does not follow the number of long texts in a batch.
+    """
+    parts = np.cumsum(sizes, dtype=np.int64) // limit
+    starts = np.flatnonzero(np.diff(parts, prepend=-1)).tolist()
+    return zip(starts, [*starts[1:], len(sizes)])
+
+
+def matching_once(rows: DataFrame, stay: DataFrame, keys: list[str]) -> DataFrame:
+    """One of the ``rows`` for each combination of ``keys`` that ``stay`` has, without the keys.
+
+    With the document's id among the keys, copies of one text spread over tasks.
+    """
+    return rows.join(stay, keys, "left_semi").dropDuplicates(keys).drop(*keys)
+
+
 def without(df: DataFrame, names: list[str]) -> DataFrame:
     """``df`` less the columns an operator is about to add (compared without case)."""
     taken = {n.lower() for n in names}

@@ -20,11 +20,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.llm.common import SPACES, settle, without
+from tideline.llm.common import NO_ID, SPACES, matching_once, settle, without
 from tideline.sources.tables import read_table
 
 BUCKET_DIGESTS = 20_000
-NO_ID = -(2**63)  # stands for a null doc_id inside the index
 GROUPS = "digest binary, keep_id long, copies long"
 INDEX = "bucket long, levels binary, widths binary, digests binary, keep_ids binary, copies binary"
 
@@ -170,11 +169,11 @@ def mark_duplicates(docs: DataFrame) -> DataFrame:
 
 def drop_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that stay, one per distinct text, with all their columns."""
-    rows = without(docs, ["_digest", "_keep"]).withColumn("_digest", text_digest(F.col("text")))
+    known = F.coalesce("doc_id", F.lit(NO_ID))
+    rows = without(docs, ["_digest", "_id"]).withColumn("_digest", text_digest(F.col("text"))).withColumn("_id", known)
     digests = settle(rows.select("doc_id", F.col("_digest").alias("digest")))
-    stay = duplicate_groups(digests).select(F.col("digest").alias("_digest"), F.col("keep_id").alias("_keep"))
-    kept = rows.join(stay, "_digest").where(F.col("doc_id").eqNullSafe(F.col("_keep")))
-    return kept.dropDuplicates(["_digest"]).drop("_digest", "_keep")
+    stay = duplicate_groups(digests).select(F.col("digest").alias("_digest"), F.coalesce("keep_id", F.lit(NO_ID)).alias("_id"))
+    return matching_once(rows, stay, ["_id", "_digest"])
 
 
 def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:

@@ -23,13 +23,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.llm.common import without
+from tideline.llm.common import row_ranges, without
 from tideline.sources.tables import read_table
 
 ORDER = 4
 SAMPLE_DOCUMENTS = 2000  # labelled documents per language that the models are fitted on, about
 CALIBRATION_DOCUMENTS = 200  # further ones per language for confidence and rejection, about
 JUDGED_LETTERS = 20  # shorter texts say too little to be rejected
+CHARACTERS_AT_ONCE = 1_000_000  # of text that a task looks up in one go
 BLANK, EDGE = 32, 0x110000  # between words; before the first character of a text
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 PREDICTION = "lang_pred string, score double, nats double, rejected boolean"
@@ -219,11 +220,11 @@ def train(labelled: DataFrame, documents: int = SAMPLE_DOCUMENTS, held: int = CA
         for batch in batches:
             frame = batch.to_pandas()
             for lang, texts in frame.groupby("lang")["text"]:
-                for at in range(0, len(texts), 200):
-                    codes, _ = symbols(texts.iloc[at:at + 200].tolist())
+                for first, last in row_ranges(texts.str.len().to_numpy(), CHARACTERS_AT_ONCE):
+                    codes, _ = symbols(texts.iloc[first:last].tolist())
                     whole = sequence_hashes(codes)[-1]
-                    _, first, n = np.unique(whole[ORDER - 1:], return_index=True, return_counts=True)
-                    grams = np.stack([codes[first + i] for i in range(ORDER)], axis=1).astype("<u4")
+                    _, at, n = np.unique(whole[ORDER - 1:], return_index=True, return_counts=True)
+                    grams = np.stack([codes[at + i] for i in range(ORDER)], axis=1).astype("<u4")
                     real = grams[:, -1] != EDGE
                     yield pa.RecordBatch.from_pydict({"lang": pa.array([lang] * int(real.sum()), pa.string()),
                                                       "gram": pa.array([g.tobytes() for g in grams[real]], pa.binary()),
@@ -247,7 +248,9 @@ def identify(docs: DataFrame, models: LanguageModels) -> DataFrame:
     def of(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             rows = texts.tolist()
-            yield pd.concat([shared.value.predict(rows[i:i + 200]) for i in range(0, max(len(rows), 1), 200)], ignore_index=True)
+            sizes = np.array([len(t or "") for t in rows], np.int64)
+            parts = [shared.value.predict(rows[i:j]) for i, j in row_ranges(sizes, CHARACTERS_AT_ONCE)]
+            yield pd.concat(parts or [shared.value.predict([])], ignore_index=True)
 
     docs = without(docs, ["lang_pred", "score", "nats", "rejected"])
     return docs.withColumn("_found", of("text")).select(*docs.columns, "_found.*")

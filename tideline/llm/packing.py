@@ -21,14 +21,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.llm.common import settle
+from tideline.llm.common import row_ranges, settle
 from tideline.sources.tables import read_table
 
 WINDOW = 4096
 END_ID = 2
 SHARD_PIECES = 50_000
 CACHED_WORDS = 250_000  # words whose ids a worker remembers before it starts afresh
-TEXTS_AT_ONCE = 1000
+BYTES_AT_ONCE = 4_000_000  # of text that a task tokenises in one go
 MARK = "\x1e"  # set between words that are encoded in one go
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
@@ -122,8 +122,9 @@ def document_pieces(docs: DataFrame, tokenizer_path: str, window: int = WINDOW,
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = word_tokenizer(tokenizer_path, end_id)
         for whole in batches:
-            for at in range(0, whole.num_rows, TEXTS_AT_ONCE):
-                batch = whole.slice(at, TEXTS_AT_ONCE)
+            sizes = pc.fill_null(pc.binary_length(whole["text"]), 0).to_numpy(zero_copy_only=False)
+            for first, last in row_ranges(sizes, BYTES_AT_ONCE):
+                batch = whole.slice(first, last - first)
                 ids, offsets = tokenizer.encode(batch["text"])
                 out = {n: [] for n in ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "ids")}
                 for doc_id, a, b in zip(batch["doc_id"].to_pylist(), offsets[:-1], offsets[1:]):

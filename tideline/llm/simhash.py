@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.llm.common import connected_components, settle
+from tideline.llm.common import connected_components, matching_once, settle, without
 from tideline.sources.tables import read_table
 
 SHINGLE_WORDS = 4
@@ -52,14 +52,14 @@ def fingerprint(text: str | None, words: int = SHINGLE_WORDS) -> int:
     return int(ones.view("<i8")[0])
 
 
-def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, fingerprint) of every row of ``docs`` (doc_id, text)."""
+def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS, *more: F.Column) -> DataFrame:
+    """(doc_id, fingerprint) and the columns ``more`` of every row of ``docs`` (doc_id, text)."""
     @F.pandas_udf("long")
     def of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             yield pd.Series([fingerprint(t, words) for t in texts], dtype="int64")
 
-    return docs.select("doc_id", of("text").alias("fingerprint"))
+    return docs.select("doc_id", of("text").alias("fingerprint"), *more)
 
 
 def _block_count(n: int, bits: int) -> int:
@@ -129,6 +129,13 @@ def fingerprint_links(distinct: DataFrame, bits: int = MAX_BITS) -> DataFrame:
     return pairs.select("a", "b").unionByName(walked)
 
 
+def fingerprint_components(marked: DataFrame, bits: int = MAX_BITS) -> DataFrame:
+    """(fingerprint, component) for each fingerprint of ``marked``; a component is named by one of its fingerprints."""
+    distinct = settle(marked.select("fingerprint").distinct())
+    root = connected_components(fingerprint_links(distinct, bits)).withColumnRenamed("id", "fingerprint")
+    return distinct.join(root, "fingerprint", "left").select("fingerprint", F.coalesce("component", "fingerprint").alias("component"))
+
+
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, bits: int = MAX_BITS) -> DataFrame:
     """doc_id, fingerprint (16 hex digits) and component_id of every row of ``docs`` (doc_id, text).
 
@@ -138,25 +145,27 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, bits: int = MAX
     only when it has no other (then it is null).
     """
     marked = settle(fingerprints(docs, words))
-    distinct = settle(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    root = connected_components(fingerprint_links(distinct, bits)).withColumnRenamed("id", "fingerprint")
-    joined = distinct.join(root, "fingerprint", "left").select(
-        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component"))
-    names = joined.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = joined.join(names, "component").select("fingerprint", "component_id")
+    components = settle(fingerprint_components(marked, bits))
+    firsts = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).join(components, "fingerprint")
+    names = firsts.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    named = components.join(names, "component").select("fingerprint", "component_id")
     return marked.join(named, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, bits: int = MAX_BITS) -> DataFrame:
-    """One document of each near-duplicate component, the one with the smallest doc_id, with all its columns.
+    """One row of each near-duplicate component of ``docs``, the one with the smallest doc_id, with all its columns.
 
-    Of repeated rows of that document one is kept; rows without a doc_id stay.
+    Different texts under one doc_id are documents of their own, so each is
+    judged by its own component.  Rows without a doc_id always stay.
     """
-    marks = near_duplicates(docs.select("doc_id", "text"), words, bits)
-    dropped = marks.where("doc_id <> component_id").select("doc_id").distinct()
-    rest = docs.join(dropped, "doc_id", "left_anti")
-    return rest.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).unionByName(rest.where("doc_id IS NULL"))
+    version = F.xxhash64("text").alias("_version")
+    marked = settle(fingerprints(docs, words, version))
+    firsts = marked.where("doc_id IS NOT NULL").groupBy("fingerprint").agg(F.min(F.struct("doc_id", "_version")).alias("first"))
+    stay = firsts.join(fingerprint_components(marked, bits), "fingerprint").groupBy("component").agg(F.min("first").alias("first"))
+    rows = without(docs, ["_id", "_version"]).where("doc_id IS NOT NULL").select("*", F.col("doc_id").alias("_id"), version)
+    kept = matching_once(rows, stay.select(F.col("first.doc_id").alias("_id"), "first._version"), ["_id", "_version"])
+    return kept.unionByName(without(docs, ["_id", "_version"]).where("doc_id IS NULL"))
 
 
 def simhash_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
