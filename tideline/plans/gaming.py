@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tideline.functions import clamp, greatest_strict, least_strict, lookup, norm_text
-from tideline.operators import first_delivery
+from tideline.operators import first_delivery, latest_version
 from tideline.sources import read_table
 from tideline.sources.landing import bronze_records
 
@@ -230,3 +230,41 @@ def daily_active_history(events: DataFrame) -> DataFrame:
 
 def daily_active_players_approx(spark: SparkSession, root: str) -> DataFrame:
     return daily_active_history(read_table(spark, root, "player_events"))
+
+
+# ------------------------------------------------------------------ growth
+
+def rolling_players(events: DataFrame) -> DataFrame:
+    """Distinct players of the last 1, 7 and 30 days per day, game and region, split into new and returning.
+
+    A day on which somebody plays makes them active for the next 7 (or 30) days
+    or until they play again, whichever is sooner.  So each day adds one player
+    at its start and takes them away at that end, and running sums of these
+    changes are exact distinct counts; no day is copied into its windows.
+    """
+    group = ["game_title", "region"]
+    latest = latest_version(events.select("event_id", "timestamp", "player_id", *group, "_ingested_at"), "event_id")
+    days = latest.where("timestamp IS NOT NULL").groupBy(F.to_date("timestamp").alias("day"), *group, "player_id").agg(F.lit(1).alias("seen"))
+    own = Window.partitionBy("player_id", *group).orderBy("day")
+    days = days.withColumn("next", F.lead("day").over(own)).withColumn("first", (F.row_number().over(own) == 1).cast("int"))
+    known = F.col("player_id").isNotNull().cast("int")
+
+    def change(day, seen, dau, wau, mau, new) -> F.Column:
+        values = {"seen": seen, "dau": dau, "wau": wau, "mau": mau, "new": new}
+        return F.struct(day.alias("event_date"), *[(F.lit(v) if isinstance(v, int) else v).alias(k) for k, v in values.items()])
+
+    def end(length: int) -> F.Column:
+        return F.least(F.date_add("day", length), F.col("next"))
+
+    changes = F.array(change(F.col("day"), 1, known, known, known, known * F.col("first")),
+                      change(end(7), 0, 0, -known, 0, 0), change(end(30), 0, 0, 0, -known, 0))
+    per_day = days.select(*group, F.explode(changes).alias("c")).groupBy("c.event_date", *group).agg(
+        *[F.sum(f"c.{n}").alias(n) for n in ("seen", "dau", "wau", "mau", "new")])
+    so_far = Window.partitionBy(*group).orderBy("event_date").rowsBetween(Window.unboundedPreceding, 0)
+    return per_day.select("event_date", *group, "seen", "dau", F.sum("wau").over(so_far).alias("wau"), F.sum("mau").over(so_far).alias("mau"),
+                          F.col("new").alias("new_users"), (F.col("dau") - F.col("new")).alias("returning_users")).where("seen > 0").drop("seen")
+
+
+def active_player_history(spark: SparkSession, root: str) -> DataFrame:
+    """Daily, weekly and monthly active players per game and region for the growth chart."""
+    return rolling_players(read_table(spark, root, "player_events"))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tideline.functions import greatest_strict, norm_text, uniform_hash
 from tideline.operators import first_delivery, latest_version
+from tideline.operators.selection import running_counts
 from tideline.sources import read_table
 from tideline.sources.sinks import merge_table
 
@@ -430,3 +431,71 @@ def order_fulfilment(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS
     path = os.path.join(warehouse, "silver", "order_fulfilment")
     result.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def supplier_performance(orders: DataFrame, receipts: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """On-time rate, lead time and quantity still owed per supplier and component.
+
+    An order is complete on the first day by which its receipts reach the
+    ordered quantity.  Orders without a positive quantity or either date are
+    left out.
+    """
+    counted = current_orders(orders).where("quantity > 0 AND order_date IS NOT NULL AND expected_delivery IS NOT NULL")
+    latest = latest_version(receipts.select("receipt_id", "order_id", "quantity", "received_date", "_ingested_at"), "receipt_id")
+    by_day = latest.groupBy("order_id", "received_date").agg(F.coalesce(F.sum("quantity"), F.lit(0)).alias("_got"))
+    so_far = Window.partitionBy("order_id", F.col("received_date").isNull()).orderBy("received_date").rowsBetween(Window.unboundedPreceding, 0)
+    by_day = by_day.withColumn("_sum", F.when(F.col("received_date").isNotNull(), F.sum("_got").over(so_far)))
+    state = counted.join(by_day, "order_id", "left").groupBy(
+        "order_id", F.lower(F.trim("supplier")).alias("supplier"), "component", "quantity", "order_date", "expected_delivery").agg(
+        F.min(F.when(F.col("_sum") >= F.col("quantity"), F.col("received_date"))).alias("_done"),
+        F.coalesce(F.sum("_got"), F.lit(0)).alias("_fulfilled"))
+    due, days = F.col("expected_delivery") < F.lit(as_of), F.datediff("_done", "order_date")
+    totals = state.groupBy("supplier", "component").agg(
+        F.count("*").alias("orders"), F.count_if(due).alias("due_orders"),
+        F.count_if(due & (F.col("_done") <= F.col("expected_delivery"))).alias("on_time_orders"),
+        F.avg(days).alias("avg_lead_days"), F.stddev_samp(days).alias("lead_days_stddev"),
+        F.sum(F.greatest(F.col("quantity") - F.col("_fulfilled"), F.lit(0))).cast("bigint").alias("backorder_qty"))
+    return totals.select("supplier", "component", "orders", "due_orders", "on_time_orders",
+                         F.try_divide(100.0 * F.col("on_time_orders"), F.col("due_orders")).alias("on_time_pct"),
+                         "avg_lead_days", "lead_days_stddev", "backorder_qty")
+
+
+def supplier_delivery_performance(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Delivery record of every supplier."""
+    return supplier_performance(read_table(spark, root, "erp_orders"), read_table(spark, root, "order_receipts"), as_of)
+
+
+# -------------------------------------------------------------------- drift
+
+SENSORS = ["vibration_hz", "temp_c", "spindle_rpm", "tool_wear_index", "feed_rate"]
+LEAST_SHARE = 0.0001  # of a bin, so that empty bins give finite figures
+
+
+def drift_of(telemetry: DataFrame, baseline: str = "2024-01", current: str = "2024-03") -> DataFrame:
+    """Population stability index of every sensor and machine type between two months.
+
+    Bins are the tenths of the baseline readings.  A reading's bin follows from
+    the share of baseline readings below it, so equal readings are counted once
+    and no list of readings is sorted as a whole.
+    """
+    events = latest_version(telemetry.select("event_id", "timestamp", "machine_type", *SENSORS, "_ingested_at"), "event_id")
+    month = F.date_format("timestamp", "yyyy-MM")
+    readings = events.where(month.isin(baseline, current)).select(
+        "machine_type", month.alias("month"), F.explode(F.array(*[F.struct(F.lit(s).alias("sensor"), F.col(s).alias("value")) for s in SENSORS])).alias("r"))
+    counts = readings.where("r.value IS NOT NULL AND NOT isnan(r.value)").groupBy("machine_type", "r.sensor", "r.value").agg(
+        F.count_if(F.col("month") == baseline).alias("before"), F.count_if(F.col("month") == current).alias("now"))
+    counts = counts.withColumn("_group", F.to_json(F.struct("machine_type", "sensor")))
+    group = ["machine_type", "sensor"]
+    bins = running_counts(counts, "value", "before", "_group").groupBy(
+        *group, F.expr("least(9, 10 * _below div nullif(_n, 0))").alias("bin")).agg(F.sum("before").alias("before"), F.sum("now").alias("now"))
+    whole = Window.partitionBy(*group)  # ten rows at most
+    b, c = (F.greatest(F.try_divide(F.col(n), F.sum(n).over(whole)), F.lit(LEAST_SHARE)) for n in ("before", "now"))
+    bins = bins.select(*group, "before", "now", ((c - b) * F.log(c / b)).alias("part"))
+    sums = bins.groupBy(*group).agg(F.sum("before").alias("baseline_rows"), F.sum("now").alias("current_rows"), F.sum("part").alias("psi"))
+    both = (F.col("baseline_rows") > 0) & (F.col("current_rows") > 0)
+    return sums.withColumn("psi", F.when(both, F.col("psi")))
+
+
+def sensor_drift(spark: SparkSession, root: str, baseline: str = "2024-01", current: str = "2024-03") -> DataFrame:
+    """How far each telemetry sensor has moved from its baseline month."""
+    return drift_of(read_table(spark, root, "telemetry"), baseline, current)

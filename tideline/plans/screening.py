@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.functions import norm_text, try_date
+from tideline.operators.graph import both_directions, connected_components
 from tideline.operators.metrics import binary_metrics, exact_percentiles
 from tideline.sources import read_table
 
@@ -558,3 +559,49 @@ def case_headline_kpis(spark: SparkSession, root: str) -> DataFrame:
     names = ["total_applications", "approved", "denied", "pending", "received", "approval_rate", "total_records", "total_missing",
              "quality_issues", "flagged_applications", "critical_applications", "high_applications", "total_flags"]
     return row.select(*[F.col(n) if n == "approval_rate" else F.col(n).cast("bigint").alias(n) for n in names])
+
+
+def eligibility_tier_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Applications per eligibility risk tier, as the case dashboard charts them."""
+    return eligibility_risk(spark, root).groupBy("risk_tier").agg(F.count("*").alias("cnt"))
+
+
+# -------------------------------------------------------- training labels
+
+def labels_from_alerts(apps: DataFrame, alerts: DataFrame) -> DataFrame:
+    """A second training target: labels and risk classes from the screening alerts; 0 where there is none."""
+    risk_class = F.when(F.col("risk_level") == "CRITICAL", 3).when(F.col("risk_level") == "HIGH", 2).when(F.col("risk_level") == "MEDIUM", 1).otherwise(0)
+    return apps.select("application_id").distinct().join(alerts, "application_id", "left").select(
+        "application_id", F.coalesce("risk_score", F.lit(0)).alias("risk_score"), F.coalesce("total_flags", F.lit(0).cast("bigint")).alias("total_flags"),
+        (risk_class >= 2).cast("int").alias("is_fraud"), risk_class.alias("risk_class"))
+
+
+def alert_training_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Alert labels of every application."""
+    return labels_from_alerts(read_table(spark, root, "applications", ["application_id"]), composite_alerts(spark, root))
+
+
+# --------------------------------------------------------------- identities
+
+def suspected_identities(apps: DataFrame) -> DataFrame:
+    """Applications connected through shared identifiers, with the size and investigated frauds of their cluster.
+
+    Every shared value links its applications to the smallest of them, so a
+    value that many hold costs one link each and groups may have any size.
+    """
+    person = [F.upper("applicant.family_name"), F.upper("applicant.given_name"), F.col("applicant.date_of_birth")]
+    values = [F.when(F.trim(c) != "", c) for c in (F.col("applicant.ssn"), F.col("a_number"))]
+    values.append(F.when(person[0].isNotNull() & person[1].isNotNull() & person[2].isNotNull(), F.to_json(F.array(*person))))
+    keys = apps.select("application_id", F.posexplode(F.array(*values)).alias("kind", "value")).where("value IS NOT NULL")
+    first = keys.groupBy("kind", "value").agg(F.min("application_id").alias("src"), F.max("application_id").alias("last")).where("src < last")
+    links = keys.join(first, ["kind", "value"]).where("application_id <> src").select("src", F.col("application_id").alias("dst"))
+    members = apps.groupBy("application_id").agg(F.coalesce(F.max((F.col("is_fraud") == 1).cast("int")), F.lit(0)).alias("fraud"))
+    clusters = connected_components(members.select(F.col("application_id").alias("id")), both_directions(links).checkpoint())
+    placed = members.join(clusters.select(F.col("id").alias("application_id"), F.col("component").alias("cluster_id")), "application_id")
+    sizes = placed.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"), F.sum("fraud").alias("fraud_count"))
+    return placed.join(sizes, "cluster_id").select("application_id", "cluster_id", "cluster_size", "fraud_count")
+
+
+def identity_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Suspected identity of every application."""
+    return suspected_identities(read_table(spark, root, "applications", ["application_id", "a_number", "applicant", "is_fraud"]))
