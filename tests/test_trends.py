@@ -9,7 +9,7 @@ from collections import defaultdict
 
 import pytest
 
-from tideline.plans import finance, gaming, manufacturing, screening
+from tideline.plans import finance, gaming, healthcare, kpis, manufacturing, screening
 
 T0 = dt.datetime(2024, 1, 1, 12)
 
@@ -88,3 +88,37 @@ def test_alert_labels_follow_the_level(spark):
                                    "application_id long, risk_score int, risk_level string, total_flags long")
     got = sorted(tuple(r) for r in screening.labels_from_alerts(apps, alerts).collect())
     assert got == [(0, 70, 3, 1, 3), (1, 40, 2, 1, 2), (2, 10, 1, 0, 1), (3, 3, 1, 0, 0), (4, 0, 0, 0, 0)]
+
+
+def test_saved_failure_model_scores_alike(spark, sf001, tmp_path):
+    path = str(tmp_path / "model")
+    first = {r.asset_id: r for r in healthcare.equipment_failure_model(spark, sf001, save_to=path).collect()}
+    again = {r.asset_id: r for r in healthcare.equipment_failure_model(spark, sf001, saved_model=path).collect()}
+    assert first and first == again
+    for r in first.values():
+        days, p = (r.predicted_failure_date - healthcare.DEFAULT_AS_OF_DATE).days, r.failure_probability
+        low, high = (1, 13) if p >= 0.7 else (14, 59) if p >= 0.4 else (60, 364)
+        assert 0 <= p <= 1 and low <= days <= high and r.health_score == pytest.approx(100 * (1 - p), abs=0.051)
+
+
+def test_failure_model_prefers_worn_devices_and_takes_nulls(spark):
+    columns = ("event_id string, timestamp timestamp, asset_id string, facility string, equipment_type string, usage_hours double, "
+               "temperature double, vibration double, error_count int, maintenance_due boolean")
+    rows = [(str(i), T0, f"d{i}", "f", "t", 100.0 * i, 20.0 + i, 1.0, i, i >= 20) for i in range(40)] + [("x", None, "none", None, None, None, None, None, None, None)]
+    readings = spark.createDataFrame(rows, columns)
+    got = {r.asset_id: r for r in healthcare.score_failures(readings, healthcare.train_failure_model(readings)).collect()}
+    assert got["d39"].failure_probability > 0.9 and got["d0"].failure_probability < 0.1 and 0 < got["none"].failure_probability < 1
+    assert got["none"].maintenance_priority in ("Routine", "Urgent")
+
+
+def test_a_failing_kpi_does_not_stop_the_others(spark, sf001):
+    def good(session, root):
+        return session.sql("SELECT 3 AS n, 1.5D AS x, 'text' AS label, CAST(NULL AS int) AS missing")
+
+    def bad(session, root):
+        return session.sql("SELECT CAST(raise_error('made up for the test') AS int) AS n")
+
+    queries = {"orders": "SELECT count(*) FROM erp_orders", "none": "SELECT 1 WHERE false", "broken": "SELECT nothing FROM nowhere", "word": "SELECT 'abc'"}
+    got = dict(tuple(r) for r in kpis.kpi_registry(spark, sf001, queries, {"bad": bad, "good": good}).collect())
+    orders = spark.read.parquet(f"{sf001}/erp_orders.parquet").count()
+    assert got == {"bad.n": None, "good.n": 3.0, "good.x": 1.5, "good.missing": None, "orders": float(orders), "none": None, "broken": None, "word": None}
