@@ -8,12 +8,12 @@ that do not exist, and an overview of the tables a warehouse folder holds.
 from __future__ import annotations
 
 import logging
-import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.sources import try_read_table
+from tideline.sources import read_table, try_read_table
 from tideline.sources.landing import bronze_source
 
 log = logging.getLogger(__name__)
@@ -53,7 +53,7 @@ def _orphans(relation: str, child: DataFrame, parent: DataFrame) -> DataFrame:
 
 def reference_checks(spark: SparkSession, root: str) -> DataFrame:
     def t(name: str, col: str) -> DataFrame:
-        return spark.read.parquet(os.path.join(root, f"{name}.parquet")).select(F.col(col).alias("key"))
+        return read_table(spark, root, name).select(F.col(col).alias("key"))
 
     jobs = bronze_source(spark, root, "job_runs").select(F.col("job_id").alias("key"))
     billing_jobs = t("billing_usage", "usage_metadata.job_id")
@@ -85,45 +85,32 @@ def enforce_reference_checks(checks: DataFrame, max_orphan_rows: int, fail: bool
     return checks
 
 
-def warehouse_tables(root: str) -> list[tuple[str, str, str]]:
-    """(catalog, schema, path) of every table under a warehouse folder.
+def table_sizes(spark: SparkSession, root: str) -> DataFrame:
+    """Schema, name, folder, files and bytes of every table of Parquet files below ``root``.
 
-    A folder of Parquet files directly under ``root`` is schema ``raw``;
-    ``root/<schema>/<table>`` folders form the other schemas.
+    Tables directly under ``root``, as one file or a folder, are schema ``raw``;
+    ``root/<schema>/<table>`` are the others.  Spark lists the files, so ``root``
+    may be in any store it reads; only their names and lengths are looked at.
     """
-    found = []
-    for entry in sorted(os.listdir(root)):
-        path = os.path.join(root, entry)
-        if entry.endswith(".parquet"):
-            found.append(("files", "raw", path))
-        elif os.path.isdir(path) and not entry.startswith(("_", ".")):
-            for sub in sorted(os.listdir(path)):
-                if not sub.startswith(("_", ".")):
-                    found.append(("files", entry, os.path.join(path, sub)))
-    return found
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").load(root)
+    base = root.removeprefix("file://").removeprefix("file:").rstrip("/")
+    parts = F.split(F.substr("path", F.instr("path", base) + len(base) + 1), "/")
+    top, second = parts[0], F.get(parts, F.lit(1))
+    raw = top.endswith(".parquet") | second.startswith("part-")
+    return files.select(
+        F.when(raw, "raw").otherwise(top).alias("schema_name"),
+        F.regexp_replace(F.when(raw, top).otherwise(second), r"\.parquet$", "").alias("table_name"),
+        F.when(raw, top).otherwise(F.concat_ws("/", top, second)).alias("folder"), "length",
+    ).groupBy("schema_name", "table_name", "folder").agg(F.count("*").alias("files"), F.sum("length").alias("size_bytes"))
 
 
 def catalog_of(spark: SparkSession, root: str) -> DataFrame:
-    """Tables per catalog and schema with their row count and bytes on disk.
-
-    Sizes come from the files' own metadata (``_metadata.file_size`` of the
-    distinct files), counts from the Parquet footers; no table is scanned row
-    by row for its size.
-    """
-    parts = []
-    for catalog, schema, path in warehouse_tables(root):
-        df = spark.read.parquet(path)
-        files = df.select("_metadata.file_path", "_metadata.file_size").distinct()
-        size = files.agg(F.sum("file_size").alias("size_bytes"), F.count("*").alias("files"))
-        rows = df.agg(F.count("*").alias("row_count"))
-        parts.append(size.crossJoin(rows).select(
-            F.lit(catalog).alias("catalog"), F.lit(schema).alias("schema_name"),
-            F.lit(os.path.basename(path).removesuffix(".parquet")).alias("table_name"),
-            "row_count", "files", "size_bytes"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Tables per schema with their row count, from the Parquet footers, and their files and bytes."""
+    sizes = table_sizes(spark, root)
+    counts = [spark.read.parquet(f"{root.rstrip('/')}/{t.folder}").agg(F.count("*").alias("row_count")).select(F.lit(t.folder).alias("folder"), "row_count")
+              for t in sizes.select("folder").collect()]  # one row per table
+    return sizes.join(reduce(DataFrame.unionByName, counts), "folder").select(
+        F.lit("files").alias("catalog"), "schema_name", "table_name", "row_count", "files", "size_bytes")
 
 
 def catalog_overview(spark: SparkSession, root: str) -> DataFrame:
