@@ -122,3 +122,23 @@ def test_a_failing_kpi_does_not_stop_the_others(spark, sf001):
     got = dict(tuple(r) for r in kpis.kpi_registry(spark, sf001, queries, {"bad": bad, "good": good}).collect())
     orders = spark.read.parquet(f"{sf001}/erp_orders.parquet").count()
     assert got == {"bad.n": None, "good.n": 3.0, "good.x": 1.5, "good.missing": None, "orders": float(orders), "none": None, "broken": None, "word": None}
+
+
+def test_churn_model_gets_its_inputs(spark, sf001):
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.linalg import Vectors
+
+    rows = [(Vectors.dense(float(d), 0.0, 0.0, 0.0), float(d > 40)) for d in range(80)]
+    model = LogisticRegression(regParam=0.01).fit(spark.createDataFrame(rows, ["features", "label"]))
+    events = spark.read.parquet(f"{sf001}/player_events.parquet")
+    got = gaming.profile_players(events, churn_model=model).collect()
+    by_days = sorted((r.days_since_last_login, r.churn_risk_score) for r in got)
+    assert got and [p for _, p in by_days] == sorted(p for _, p in by_days) and by_days[0][1] < 0.5 < by_days[-1][1]
+
+
+def test_importance_by_hand(spark):
+    from tideline.plans import models
+
+    rows = [(i, "a", v) for i, v in enumerate([1.0, -2.0, 3.0, -10.0])] + [(i, "b", v) for i, v in enumerate([0.0, 0.5, -0.5])]
+    got = {r.feature: tuple(r)[1:6] for r in models.importance_history(spark.createDataFrame(rows, "id long, feature string, contribution double")).collect()}
+    assert got == {"a": (4.0, 2.5, 10.0, 1, 4), "b": (pytest.approx(1 / 3), 0.5, 0.5, 2, 3)}

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -39,8 +40,9 @@ MODE_DURATION_SEC = {"RANKED": 1800, "CASUAL": 900, "TOURNAMENT": 2700}
 DEFAULT_DURATION_SEC = 1200
 
 
-def distinct_player_events(events: DataFrame) -> DataFrame:
-    return first_delivery(events, "event_id")
+def distinct_player_events(events: DataFrame, *columns: str) -> DataFrame:
+    """Each event once, with the ``columns`` a report needs, so that no others are read or shuffled."""
+    return first_delivery(events.select("event_id", *columns, "_ingested_at"), "event_id")
 
 
 # ---------------------------------------------------------------- profiles
@@ -53,8 +55,17 @@ def churn_rule_score(recency: F.Column, freq: F.Column, purchases: F.Column, fri
                    + 0.15 * clamp(1 - F.least(friends / 20.0, F.lit(1.0)), 0, 1), 4)
 
 
+CHURN_INPUTS = ["days_since_last_login", "session_frequency_7d", "purchase_count_30d", "friend_count"]
+
+
 def profile_players(events: DataFrame, as_of: dt.date = DEFAULT_AS_OF, churn_model=None) -> DataFrame:
-    e = distinct_player_events(events).withColumn("_d", F.datediff(F.lit(as_of), F.to_date("timestamp")))
+    """Profile of every player per game and region, with churn risk by rule or by a fitted classifier.
+
+    ``churn_model`` finds the ``CHURN_INPUTS``, in that order, in the vector
+    ``features``; a null input counts as 0.
+    """
+    e = distinct_player_events(events, "timestamp", "player_id", "game_title", "region", "event_type", "session_id", "level")
+    e = e.withColumn("_d", F.datediff(F.lit(as_of), F.to_date("timestamp")))
     g = e.groupBy("player_id", "game_title", "region").agg(
         F.min("_d").alias("days_since_last_login"),
         F.count_if((F.col("_d") <= 7) & F.col("session_id").isNotNull()).alias("_sess7"),
@@ -66,8 +77,8 @@ def profile_players(events: DataFrame, as_of: dt.date = DEFAULT_AS_OF, churn_mod
     segment = F.when(p >= 10, "Whale").when(p >= 3, "Dolphin").when(p >= 1, "Minnow").otherwise("Free-to-Play")
     g = g.withColumn("segment", segment).withColumn("_freq", freq)
     if churn_model is not None:
-        from pyspark.ml.functions import vector_to_array
-        g = churn_model.transform(g).withColumn(
+        inputs = [F.coalesce(F.col("_freq" if c == "session_frequency_7d" else c).cast("double"), F.lit(0.0)) for c in CHURN_INPUTS]
+        g = churn_model.transform(g.withColumn("features", array_to_vector(F.array(*inputs)))).withColumn(
             "churn_risk_score", F.round(vector_to_array("probability")[1], 4))
     else:
         g = g.withColumn("churn_risk_score", churn_rule_score(
@@ -163,7 +174,7 @@ def matchmaking_quality(spark: SparkSession, root: str,
 # ---------------------------------------------------------------- live ops
 
 def live_ops_snapshot(events: DataFrame, txns: DataFrame, day: dt.date = DEFAULT_DAY) -> DataFrame:
-    e = distinct_player_events(events).where(F.to_date("timestamp") == F.lit(day))
+    e = distinct_player_events(events, "timestamp", "player_id", "session_duration_sec").where(F.to_date("timestamp") == F.lit(day))
     micros = F.unix_micros("timestamp")
     base = e.agg(F.count_distinct("player_id").alias("_dau"), F.count("*").alias("_n"),
                  ((F.max(micros) - F.min(micros)) / 1e6).alias("_span"),
@@ -200,7 +211,7 @@ def cohort_retention(events: DataFrame, offsets: tuple[int, ...] = (1, 7, 30)) -
     Events are first reduced to distinct (player, game, day) rows, so a very
     active player costs at most one row per day.
     """
-    days = (distinct_player_events(events)
+    days = (distinct_player_events(events, "timestamp", "player_id", "game_title")
             .select("player_id", "game_title", F.to_date("timestamp").alias("d")).distinct())
     w = Window.partitionBy("player_id", "game_title")
     days = days.withColumn("cohort_date", F.min("d").over(w))
@@ -223,7 +234,7 @@ def daily_active_history(events: DataFrame) -> DataFrame:
     Counted exactly in two grouped steps: first one row per player, day and
     game, which is combined before the shuffle, then the players.
     """
-    players = distinct_player_events(events).groupBy(F.to_date("timestamp").alias("event_date"), "game_title", "player_id").agg(
+    players = distinct_player_events(events, "timestamp", "player_id", "game_title").groupBy(F.to_date("timestamp").alias("event_date"), "game_title", "player_id").agg(
         F.count("*").alias("events"))
     return players.groupBy("event_date", "game_title").agg(F.count("player_id").alias("dau"), F.sum("events").alias("events"))
 
