@@ -64,6 +64,18 @@ def test_held_out_accuracy(spark, sf001):
     assert right >= 0.97 * total
 
 
+def test_texts_in_an_unlabelled_language_are_rejected(spark, sf001, documents):
+    docs = spark.read.parquet(os.path.join(sf001, "documents.parquet")).select("doc_id", "text", "lang")
+    # made up for the test: a garbled text and short ones under a wrong label
+    garbled = documents([(-i, "xqzj wvkq zzxq jjqw kxzv qqjx", "en", "a") for i in range(1, 4)] + [(-i, "zq xj", "de", "a") for i in range(4, 40)])
+    known = docs.where("lang <> 'es'")
+    models = langid.train(known.where(~langid.held_out()).unionByName(garbled.select("doc_id", "text", "lang")))
+    rows = langid.identify(docs.where(langid.held_out()), models).where("length(text) > 40").collect()
+    unknown = [r.rejected for r in rows if r.lang == "es"]
+    assert len(unknown) > 20 and sum(unknown) >= 0.95 * len(unknown)
+    assert not [r.doc_id for r in rows if r.lang != "es" and r.rejected and re.search(r"[^\W\d_]", r.text)]
+
+
 def test_odd_texts_and_clashing_columns(documents):
     from pyspark.sql import functions as F
 

@@ -30,6 +30,7 @@ ORDER = 4
 SAMPLE_DOCUMENTS = 2000  # labelled documents per language that the models are fitted on, about
 CALIBRATION_DOCUMENTS = 200  # further ones per language for confidence and rejection, about
 JUDGED_LETTERS = 20  # shorter texts say too little to be rejected
+KNOWN_SHARE = 0.99  # of the calibration texts are taken as typical of their language
 CHARACTERS_AT_ONCE = 1_000_000  # of text that a task looks up in one go
 BLANK, EDGE = 32, 0x110000  # between words; before the first character of a text
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -182,16 +183,18 @@ def calibrate(models: LanguageModels, held: pd.DataFrame) -> None:
     """Set confidence and rejection limit from labelled texts ``held`` (lang, text) that the models have not seen.
 
     The sharpness turns differences in nats per character into probabilities
-    with the least log loss.  The limit is what texts usually need under the best
-    model of a *wrong* language, but at least as far above the highest nats of
-    the held texts as that is above their median: texts in a known language, or
-    in several of them by turns, stay well inside.
+    with the least log loss.  The limit lies halfway between what nearly all held
+    texts need at most and what they usually need under the best model of a
+    *wrong* language (with one language, under none).  Both are quantiles over
+    texts long enough to be rejected, so single garbled or mislabelled texts do
+    not move it.
     """
     if held.empty or not models.languages:
         return
     nats, n_letters = models.nats(held["text"].tolist())
     row = held["lang"].map({s: i for i, s in enumerate(models.languages)}).to_numpy(float)
     usable = ~np.isnan(row) & (n_letters > 0)
+    judged = n_letters[usable] >= JUDGED_LETTERS
     nats, row = nats[usable], row[usable].astype(int)
     if not len(nats):
         return
@@ -199,9 +202,10 @@ def calibrate(models: LanguageModels, held: pd.DataFrame) -> None:
     options = [1.0, 2.0, 5.0, 10.0, 20.0, 50.0, 100.0]
     losses = [np.log(np.exp(np.clip(-s * above, -500, 500)).sum(axis=1)).mean() for s in options]
     models.sharpness = options[int(np.argmin(losses))]
-    low = nats.min(axis=1)
-    wrong = np.median(np.partition(nats, 1, axis=1)[:, 1]) if nats.shape[1] > 1 else 0.0
-    models.limit = float(max(2 * low.max() - np.median(low), wrong))
+    nats = np.sort(nats[judged], axis=1)
+    if len(nats):
+        wrong = np.median(nats[:, 1]) if nats.shape[1] > 1 else np.log(len(models.keys[0]) + 1)
+        models.limit = float((np.quantile(nats[:, 0], KNOWN_SHARE) + wrong) / 2)
 
 
 def train(labelled: DataFrame, documents: int = SAMPLE_DOCUMENTS, held: int = CALIBRATION_DOCUMENTS) -> LanguageModels:
