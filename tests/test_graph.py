@@ -1,0 +1,20 @@
+"""Vertex embeddings on a small made-up graph."""
+
+from __future__ import annotations
+
+import math
+
+from tideline.operators.clustering import spread_embeddings
+from tideline.operators.graph import both_directions
+
+
+def test_embeddings_follow_the_neighbourhood_whatever_the_partitions(spark):
+    edges = [(f"APP_{i}", f"SSN_{i // 4}") for i in range(40)] + [(f"APP_{i}", f"PREP_{i // 4}") for i in range(40)]
+    adjacency = both_directions(spark.createDataFrame(edges, "src string, dst string"))
+    one, other = ({r.id: r.embedding for r in spread_embeddings(adjacency.repartition(n)).collect()} for n in (1, 7))
+
+    def cosine(a, b):
+        return sum(x * y for x, y in zip(a, b)) / math.hypot(*a) / math.hypot(*b)
+
+    assert len(one) == 60 and all(math.dist(one[k], other[k]) < 1e-9 for k in one)
+    assert cosine(one["APP_0"], one["APP_3"]) > 0.9 > 0.6 > cosine(one["APP_0"], one["APP_4"])
