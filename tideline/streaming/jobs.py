@@ -190,10 +190,11 @@ CONCURRENCY_WATERMARK = "7 days"
 
 
 def _windows(events: DataFrame) -> DataFrame:
-    players = F.size(F.collect_set("player_id"))
-    g = events.groupBy(F.window("timestamp", "5 minutes").alias("w"), "game_title").agg(players.alias("active_players"))
+    # one row per window, game and player first: the players of a large game spread over tasks
+    players = events.select(F.window("timestamp", "5 minutes").alias("w"), "game_title", "player_id").dropDuplicates(["w", "game_title", "player_id"])
+    g = players.groupBy("w", "game_title").agg(F.count("player_id").alias("active_players"))
     return g.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "game_title",
-                    F.col("active_players").cast("bigint").alias("active_players"))
+                    "active_players")
 
 
 def concurrency_stream(spark: SparkSession, source_dir: str, schema: T.StructType, out_dir: str, checkpoint: str,
