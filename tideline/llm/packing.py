@@ -40,12 +40,14 @@ class WordTokenizer:
     ids of a text are then those of its words, one after the other.
     """
 
+    mark_text, between = MARK, f" {MARK} "
+
     def __init__(self, path: str, end_id: int = END_ID):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer, self.end_id = Tokenizer.from_file(path), end_id
-        self.mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids
+        self.mark = self.tokenizer.encode(self.mark_text, add_special_tokens=False).ids
         self.forget()
 
     def forget(self) -> None:
@@ -55,18 +57,18 @@ class WordTokenizer:
 
     def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words in a row and the number each has."""
-        own = [MARK in w for w in words]
+        own = [self.mark_text in w for w in words]
         if any(own) or len(self.mark) != 1:
             parts = [self.tokenizer.encode(w, add_special_tokens=False).ids for w in words]
             return np.array([i for p in parts for i in p], np.uint32), np.array([len(p) for p in parts])
-        text = f" {MARK} ".join(words)
+        text = self.between.join(words)
         ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
         marks = np.flatnonzero(ids == self.mark[0])
         return ids[ids != self.mark[0]], np.diff(marks, prepend=-1, append=len(ids)) - 1
 
     def _learn(self, words: list[str]) -> None:
-        marked = [w for w in words if MARK in w]
-        plain = [w for w in words if MARK not in w] if marked else words
+        marked = [w for w in words if self.mark_text in w]
+        plain = [w for w in words if self.mark_text not in w] if marked else words
         groups = [g for g in (marked, plain) if g]
         first = len(self.starts) - 1
         self.rows.update(zip(marked + plain, range(first, first + len(words))))
@@ -74,16 +76,18 @@ class WordTokenizer:
         ends = self.starts[-1] + np.cumsum(np.concatenate(sizes))
         self.ids, self.starts = np.concatenate([self.ids, *parts]), np.concatenate([self.starts, ends])
 
+    def split(self, texts: pa.Array) -> pa.Array:
+        """A list of words for every text."""
+        # lower case and a gap before punctuation make words repeat more and change no id; texts that may
+        # hold special tokens, written <|name|>, stay as they are
+        plain = pc.replace_substring_regex(pc.ascii_lower(texts), "([a-z])([.,;:!?])", r"\1 \2")
+        return pc.ascii_split_whitespace(pc.if_else(pc.match_substring(texts, "<|"), texts, plain))
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, each closed by the end id, and the offsets where texts start and end."""
         if len(self.rows) > CACHED_WORDS:
             self.forget()
-        texts = pc.fill_null(texts, "")
-        # lower case and a gap before punctuation make words repeat more and change no id; texts that may
-        # hold special tokens, written <|name|>, stay as they are
-        plain = pc.replace_substring_regex(pc.ascii_lower(texts), "([a-z])([.,;:!?])", r"\1 \2")
-        texts = pc.if_else(pc.match_substring(texts, "<|"), texts, plain)
-        split = pc.ascii_split_whitespace(texts)
+        split = self.split(pc.fill_null(texts, ""))
         words = split.flatten().dictionary_encode()
         distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         new = [w for w in distinct if w not in self.rows]
