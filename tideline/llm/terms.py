@@ -27,7 +27,8 @@ def text_runs(texts: pa.Array, member: Callable[[np.ndarray], np.ndarray]) -> tu
 
     ``member`` marks the bytes that belong to runs.  Null texts have none.
     """
-    lowered = pc.ascii_lower(pc.fill_null(texts, "").cast(pa.large_string()))
+    # widened after lowering: on a widened slice, lowering loses where its texts start
+    lowered = pc.ascii_lower(pc.fill_null(texts, "")).cast(pa.large_string())
     _, offsets, data = lowered.buffers()
     offsets = np.frombuffer(offsets, np.int64)[lowered.offset:lowered.offset + len(lowered) + 1] if len(lowered) else np.zeros(1, np.int64)
     codes = np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]] if data else np.zeros(0, np.uint8)
