@@ -31,7 +31,7 @@ from tideline.sources.tables import read_table
 MIN_DOCUMENTS = 3  # a term counts in a language from so many of its documents on
 LISTED_TERMS = 200
 SCALE = 1_000_000_000
-SHARD_POSTINGS = 500_000  # postings that one task multiplies, about
+SHARD_POSTINGS = 200_000  # postings that one task multiplies, about
 
 
 def term_letters(codes: np.ndarray) -> np.ndarray:
@@ -103,17 +103,17 @@ def scatter_sources(index: pa.Table) -> pa.Table:
 
 
 def source_groups(docs: DataFrame, postings: DataFrame, terms: DataFrame) -> DataFrame:
-    """(lang, source, number, total, kept, used, lacking) of every source, numbered from 0 within its language.
+    """(lang, source, number, total, lang_total, kept, used, lacking) of every source, numbered from 0 within its language.
 
-    ``total`` is what shares are divided by, ``kept`` the number of the language's
+    The totals are what shares are divided by, ``kept`` is the number of the language's
     terms, ``used`` how many of them the source has, ``lacking`` its share of the others.
     """
-    kept = terms.groupBy("lang").agg(F.count("*").alias("kept"))
+    kept = terms.groupBy("lang").agg(F.count("*").alias("kept"), (F.sum("all") + F.count("*")).alias("lang_total"))
     words = postings.groupBy("lang", "source").agg(F.sum("n").alias("words"), F.count("*").alias("used"))
     groups = docs.select("lang", "source").distinct().join(kept, "lang", "left").join(words, ["lang", "source"], "left").fillna(0, ["kept", "words", "used"])
     number = (F.row_number().over(Window.partitionBy("lang").orderBy("source")) - 1).cast("long")
     total = F.col("words") + F.col("kept")
-    return groups.select("lang", "source", number.alias("number"), total.alias("total"), "kept", "used",
+    return groups.select("lang", "source", number.alias("number"), total.alias("total"), "lang_total", "kept", "used",
                          F.when(total > 0, share(F.lit(0), total)).alias("lacking"))
 
 
@@ -162,8 +162,7 @@ def audit_sources(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, listed: i
     terms = settle(counts.groupBy("lang", "term").agg(F.sum("docs").alias("docs"), F.sum("n").alias("all")).where(F.col("docs") >= min_documents))
     kept = stored(counts.drop("docs").join(terms.drop("docs"), ["lang", "term"]))
     groups = settle(source_groups(docs, kept, terms))
-    whole = terms.groupBy("lang").agg((F.sum("all") + F.count("*")).alias("lang_total"))
-    postings = stored(kept.join(groups, ["lang", "source"]).join(whole, "lang").select(
+    postings = stored(kept.join(groups, ["lang", "source"]).select(
         "lang", "source", "term", "number", "lacking", share(F.col("n"), F.col("total")).alias("share"),
         share(F.col("all"), F.col("lang_total")).alias("lang_share")))
     more = postings.where("share > lang_share").select("lang", "source", F.col("term").alias("item"), distance(F.col("share"), F.col("lang_share")).alias("value"))
