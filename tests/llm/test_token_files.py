@@ -36,7 +36,7 @@ def test_split_texts_give_the_same_ids(tokenizer):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.text(st.sampled_from("ab'sZ19 .,<|\n\t\r  　\u0085éßđ日\x1c"), max_size=12), min_size=1, max_size=8))
+@given(st.lists(st.text(st.sampled_from("ab'sZ19(->| .,<|\n\t\r  　\u0085éßđ日\x1c"), max_size=12), min_size=1, max_size=8))
 def test_random_texts_give_the_same_ids(tokenizer, texts):
     own = token_files.byte_tokenizer(token_files.default_byte_tokenizer(), 2)
     ids, _ = own.encode(pa.array(texts))

@@ -16,10 +16,12 @@ places of the exceptions and their upper bits.  All numbers are little-endian.
 from __future__ import annotations
 
 import os
+import re
 import struct
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tideline.llm.common import settle
+from tideline.llm.common import release_memory, settle
 from tideline.llm.packing import END_ID, WordTokenizer
 from tideline.llm.terms import ASCII_LETTERS, text_parts
 from tideline.session import ensure_checkpoint_dir
@@ -42,21 +44,36 @@ MAGIC = b"TLTOKEN1"
 BLOCK_HEAD = struct.Struct("<IHH")  # minimum, exceptions, width
 FOOTER = "<QQQ8s"  # blocks, documents, ids, magic
 WHOLE_WIDTH = 32
+SPACE = "\u0120"  # how the vocabulary writes a space
 
 # whole characters that surely are no white space, by first byte; all later bytes of a character count as unsure
 SOLID = np.isin(np.arange(256), [*range(33, 127), *range(0xC3, 0xE0)])
-PUNCTUATION = np.isin(np.arange(256), list(b".,;:!?"))
+# letters, digits and punctuation, less the bar of special tokens; 0 is anything else
+KIND = np.select([ASCII_LETTERS, np.isin(np.arange(256), range(48, 58)), np.isin(np.arange(256), [*range(33, 124), 125, 126])], [1, 2, 3], 0).astype(np.uint8)
+ONE_KIND = re.compile(r" ?(?:[A-Za-z]+|[0-9]+|[!-/:-@\[-`{}~]+)")
 
 
 class ByteTokenizer(WordTokenizer):
     """Token ids of many texts for byte-level tokenizers, which keep white space and case.
 
     Texts are cut only where the tokenizer cuts in any case: before the space that
-    leads a word, between a letter and punctuation, and after a single line feed.
+    leads a word, between letters, digits and punctuation, and after a single line feed.
     """
 
     mark_text = between = "<|endoftext|>"
 
+    def groups(self, words: list[str]) -> list[list[str]]:
+        """Words of one kind of character first: the tokenizer's rules cut them no further, so they go straight to its model."""
+        whole = list(map(ONE_KIND.fullmatch, words))
+        return [[w for w, m in zip(words, whole) if m], *super().groups([w for w, m in zip(words, whole) if not m])]
+
+    def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        if not ONE_KIND.fullmatch(words[0]):
+            return super()._encode(words)
+        tokenize = self.tokenizer.model.tokenize
+        parts = [[t.id for t in tokenize(w.replace(" ", SPACE))] for w in words]
+        return np.fromiter(chain.from_iterable(parts), np.uint32), np.fromiter(map(len, parts), np.int64, len(parts))
+
     def split(self, texts: pa.Array) -> pa.Array:
         texts = texts.cast(pa.large_string())
         offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
@@ -68,8 +85,9 @@ class ByteTokenizer(WordTokenizer):
         solid_before = ascii_before | (before >= 0x80) & (two_before >= 0xC3) & (two_before < 0xE0)
         # within a run of white space only its last space leads a word; "<" may begin a special token
         cut = (data == 32) & (solid_before | SOLID[after] & (after != 60))
-        cut |= PUNCTUATION[data] & ASCII_LETTERS[before]
-        cut |= ASCII_LETTERS[data] & (before == 10) & SOLID[two_before] & (two_before < 0x80)
+        kind, kind_before = KIND[data], KIND[before]
+        cut |= (kind * kind_before > 0) & (kind != kind_before) & ((before != 39) | (kind != 1))  # an apostrophe may begin "'s"
+        cut |= (kind > 0) & (before == 10) & SOLID[two_before] & (two_before < 0x80)
         cut[offsets[:-1][offsets[:-1] < len(data)]] = True
         starts = np.flatnonzero(cut)
         words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(np.append(starts, len(data)).astype(np.int64)), pa.py_buffer(data))
@@ -203,6 +221,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
             if len(waiting):
                 add(np.pad(waiting, (0, BLOCK - len(waiting)), "edge"))
             tokenizer.forget()
+            release_memory()
             lengths, doc_ids, known = (np.concatenate(x or [np.zeros(0, int)]) for x in (lengths, doc_ids, known))
             total = int(lengths.sum())
             for column, kind in ((np.array(starts), "<u8"), (lengths, "<u8"), (doc_ids, "<i8"), (known, "?")):
