@@ -100,3 +100,13 @@ def test_no_labelled_documents(documents):
     models = langid.train(documents([(1, "text", None, "a")]))
     assert [r.lang_pred for r in langid.identify(documents([(1, "text", None, "a")]), models).collect()] == ["und"]
     assert langid.keep_identified(documents([])).count() == 0
+
+
+def test_kept_rows_come_back_unchanged(documents):
+    from pyspark.sql import functions as F
+
+    rows = [(i, "the cat sat on the mat and the dog ran", "en", "a") for i in range(60)] + [(99, "123", "en", "a"), (98, None, None, "a")]
+    docs = documents(rows).withColumns({n: F.lit("mine") for n in ("score", "nats", "rejected", "a.b")})
+    kept = langid.keep_identified(docs)
+    assert kept.columns == docs.columns
+    assert sorted(kept.collect()) == sorted(r for r in docs.collect() if r.doc_id < 98)

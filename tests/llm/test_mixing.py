@@ -60,14 +60,25 @@ def test_mix_gives_whole_rows_in_training_order(odd_documents):
     mix = mixing.mix_documents(odd_documents)
     assert mix.columns == odd_documents.columns
     words = defaultdict(int)
-    sizes = defaultdict(int)
+    sizes, largest = defaultdict(int), defaultdict(int)
+    rows = odd_documents.collect()
     for r in mix.collect():
         words[r.source] += len(re.findall("[^\x20\x09-\x0d]+", r.text))
-        assert r.n_chars == len(r.text)
-    for r in odd_documents.collect():
-        sizes[r.source] += len(re.findall("[^\x20\x09-\x0d]+", r.text or ""))
+        assert r in rows
+    for r in rows:
+        size = len(re.findall("[^\x20\x09-\x0d]+", r.text or ""))
+        sizes[r.source] += size
+        largest[r.source] = max(largest[r.source], size)
     for s, t in slow_targets(sizes).items():
-        assert abs(words[s] - t) <= 1
+        assert abs(words[s] - t) <= largest[s] / 2 + 1
+
+
+def test_clashing_columns_come_back(odd_documents):
+    names = ["start", "number", "target", "size", "takes", "a.b", "position"]
+    docs = odd_documents.withColumns({n: odd_documents.doc_id for n in names})
+    mix = mixing.mix_documents(docs)
+    assert mix.columns == docs.columns
+    assert all(r[n] == r.doc_id for r in mix.collect() for n in names)
 
 
 def test_later_weights_give_later_positions(spark, documents):

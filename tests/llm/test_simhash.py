@@ -82,7 +82,7 @@ def test_walk_in_chunks_equals_all_pairs(spark, monkeypatch):
 
 def test_one_of_each_group_stays(odd_documents):
     ids = sorted(r.doc_id or -1 for r in simhash.drop_near_duplicates(odd_documents).collect())
-    assert ids.count(7) <= 1 and 1 in ids and 2 not in ids and 4 not in ids and -1 in ids
+    assert ids.count(7) <= 1 and 1 in ids and 2 not in ids and 4 not in ids and 9 in ids and -1 not in ids
 
 
 def test_texts_under_one_id_are_judged_apart(documents):

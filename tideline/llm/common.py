@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import ctypes
 import uuid
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +36,24 @@ def stored(df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system; for the end of tasks, as later stages run in the same Python workers."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
+def whole_row(df: DataFrame) -> F.Column:
+    """All columns of ``df`` as one struct ``_row``, so that no name clashes with those an operator adds."""
+    return F.struct(*[F.col(quoted(c)) for c in df.columns]).alias("_row")
+
+
+def quoted(name: str) -> str:
+    """A column name as a reference that may hold dots."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def row_ranges(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Ranges (start, end) that cut rows of these sizes into parts of about ``limit``; a larger row is a part of its own.
 
@@ -56,7 +76,7 @@ def matching_once(rows: DataFrame, stay: DataFrame, keys: list[str]) -> DataFram
 def without(df: DataFrame, names: list[str]) -> DataFrame:
     """``df`` less the columns an operator is about to add (compared without case)."""
     taken = {n.lower() for n in names}
-    return df.select(*[F.col(f"`{c}`") for c in df.columns if c.lower() not in taken])
+    return df.select(*[F.col(quoted(c)) for c in df.columns if c.lower() not in taken])
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

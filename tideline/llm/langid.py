@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.llm.common import row_ranges, without
+from tideline.llm.common import release_memory, row_ranges, whole_row, without
 from tideline.sources.tables import read_table
 
 ORDER = 4
@@ -31,7 +31,7 @@ SAMPLE_DOCUMENTS = 2000  # labelled documents per language that the models are f
 CALIBRATION_DOCUMENTS = 200  # further ones per language for confidence and rejection, about
 JUDGED_LETTERS = 20  # shorter texts say too little to be rejected
 KNOWN_SHARE = 0.99  # of the calibration texts are taken as typical of their language
-CHARACTERS_AT_ONCE = 1_000_000  # of text that a task looks up in one go
+CHARACTERS_AT_ONCE = 250_000  # of text that a task looks up in one go
 BLANK, EDGE = 32, 0x110000  # between words; before the first character of a text
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 PREDICTION = "lang_pred string, score double, nats double, rejected boolean"
@@ -255,6 +255,7 @@ def identify(docs: DataFrame, models: LanguageModels) -> DataFrame:
             sizes = np.array([len(t or "") for t in rows], np.int64)
             parts = [shared.value.predict(rows[i:j]) for i, j in row_ranges(sizes, CHARACTERS_AT_ONCE)]
             yield pd.concat(parts or [shared.value.predict([])], ignore_index=True)
+        release_memory()
 
     docs = without(docs, ["lang_pred", "score", "nats", "rejected"])
     return docs.withColumn("_found", of("text")).select(*docs.columns, "_found.*")
@@ -266,9 +267,13 @@ def held_out() -> F.Column:
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` (doc_id, text, lang, ...) whose text is in one of the languages its labels name."""
+    """The rows of ``docs`` (doc_id, text, lang, ...) whose text is in one of the languages its labels name.
+
+    Null texts and texts without a letter go.  Repeated rows are judged alike, so
+    all of them stay or go; a null lang or doc_id makes no difference.
+    """
     models = train(docs.select("doc_id", "text", "lang").where(~held_out()))
-    return identify(docs, models).where("NOT rejected").select(*[F.col(f"`{c}`") for c in docs.columns])
+    return identify(docs.select("text", whole_row(docs)), models).where("NOT rejected").select("_row.*")
 
 
 def predicted_languages(spark: SparkSession, root: str) -> DataFrame:

@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tideline.llm.common import WORD, settle, without
+from tideline.llm.common import WORD, settle, whole_row, without
 from tideline.sources.tables import read_table
 
 # Weight at the start and at the end of training, dealt to the sources in order and repeated: overall 1, 2 and 3.
@@ -69,12 +69,13 @@ def position(share, start, end) -> F.Column:
 
 
 def plan_mix(docs: DataFrame, curriculum: Sequence[tuple[float, float]] = CURRICULUM,
-             passes: int = MAX_PASSES) -> DataFrame:
+             passes: int = MAX_PASSES, whole: bool = False) -> DataFrame:
     """``docs`` (doc_id, source, size, ...) with source_size, target, taken and takes.
 
     ``takes`` lists the document's turns in the mix, at most one per pass:
     pass, words and position.  Where a target falls inside a document, that turn
-    has only its leading words, so each source gives its target to the word.
+    has only its leading words, so each source gives its target to the word; with
+    ``whole`` the document is taken whole or not at all, whichever is nearer.
     Documents without words are never taken.  Rows that repeat queue one after
     the other like different documents.
     """
@@ -93,7 +94,8 @@ def plan_mix(docs: DataFrame, curriculum: Sequence[tuple[float, float]] = CURRIC
 
     def turn(i: int) -> F.Column:
         demand = F.col("_queued") + i * F.col("source_size")
-        words = F.greatest(F.least(F.floor("target") - demand, F.col("size")), F.lit(0))
+        left = F.floor("target") - demand
+        words = F.when(2 * left >= F.col("size"), F.col("size")).otherwise(0) if whole else F.greatest(F.least(left, F.col("size")), F.lit(0))
         return F.struct(F.lit(i).alias("pass"), words.cast("long").alias("words"),
                         position(F.try_divide(demand, F.col("target")), F.col("start"), F.col("end")).alias("position"))
 
@@ -104,22 +106,15 @@ def plan_mix(docs: DataFrame, curriculum: Sequence[tuple[float, float]] = CURRIC
 
 def mix_documents(docs: DataFrame, curriculum: Sequence[tuple[float, float]] = CURRICULUM,
                   passes: int = MAX_PASSES) -> DataFrame:
-    """The training mix of ``docs`` (doc_id, text, source, ...): one row per turn, in training order.
+    """The training mix of ``docs`` (doc_id, text, source, ...): its rows in training order, repeated once per turn.
 
-    The columns stay those of ``docs``; the text of a turn that the target cuts
-    short ends after its last word.  An ``n_chars`` column follows the text.
+    All documents are taken whole, so a source may miss its target by half a
+    document.  Null and empty texts are never taken; repeated rows queue like
+    different documents, and a null source is a source of its own.
     """
-    columns = docs.columns
-    sized = without(docs, ["size"]).withColumn("size", word_count(F.col("text")))
-    turns = plan_mix(sized, curriculum, passes).withColumn("_turn", F.explode("takes"))
-    leading = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0)), 1,
-                                   F.col("_turn.words").cast("int")), "")
-    cut = F.col("_turn.words") < F.col("size")
-    turns = turns.withColumn("text", F.when(cut, leading).otherwise(F.col("text")))
-    if "n_chars" in columns:
-        turns = turns.withColumn("n_chars", F.when(cut, F.length("text").cast("long")).otherwise(F.col("n_chars")))
-    kept = [c for c in columns if c in turns.columns]
-    return turns.orderBy("_turn.position", "doc_id").select(*kept)
+    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), whole_row(docs))
+    turns = plan_mix(sized, curriculum, passes, whole=True).select("doc_id", "_row", F.explode("takes.position").alias("position"))
+    return turns.orderBy("position", "doc_id").select("_row.*")
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:

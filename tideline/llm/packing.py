@@ -14,6 +14,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.llm.common import row_ranges, settle
+from tideline.llm.common import release_memory, row_ranges, settle
 from tideline.sources.tables import read_table
 
 WINDOW = 4096
@@ -66,12 +67,15 @@ class WordTokenizer:
         marks = np.flatnonzero(ids == self.mark[0])
         return ids[ids != self.mark[0]], np.diff(marks, prepend=-1, append=len(ids)) - 1
 
-    def _learn(self, words: list[str]) -> None:
+    def groups(self, words: list[str]) -> list[list[str]]:
+        """``words`` in groups that are each encoded in one way."""
         marked = [w for w in words if self.mark_text in w]
-        plain = [w for w in words if self.mark_text not in w] if marked else words
-        groups = [g for g in (marked, plain) if g]
+        return [marked, [w for w in words if self.mark_text not in w] if marked else words]
+
+    def _learn(self, words: list[str]) -> None:
+        groups = [g for g in self.groups(words) if g]
         first = len(self.starts) - 1
-        self.rows.update(zip(marked + plain, range(first, first + len(words))))
+        self.rows.update(zip(chain.from_iterable(groups), range(first, first + len(words))))
         parts, sizes = zip(*map(self._encode, groups))
         ends = self.starts[-1] + np.cumsum(np.concatenate(sizes))
         self.ids, self.starts = np.concatenate([self.ids, *parts]), np.concatenate([self.starts, ends])
@@ -141,6 +145,8 @@ def document_pieces(docs: DataFrame, tokenizer_path: str, window: int = WINDOW,
                 if with_ids:
                     arrays.append(pa.array(out["ids"], pa.list_(pa.int32())))
                 yield pa.RecordBatch.from_arrays(arrays, names=list(out)[:len(arrays)])
+        tokenizer.forget()
+        release_memory()
 
     return docs.select("doc_id", "text").mapInArrow(cut, PIECES + (", ids array<int>" if with_ids else ""))
 

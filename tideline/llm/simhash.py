@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.llm.common import connected_components, matching_once, settle, without
+from tideline.llm.common import connected_components, matching_once, settle, whole_row
 from tideline.sources.tables import read_table
 
 SHINGLE_WORDS = 4
@@ -154,18 +154,21 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, bits: int = MAX
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, bits: int = MAX_BITS) -> DataFrame:
-    """One row of each near-duplicate component of ``docs``, the one with the smallest doc_id, with all its columns.
+    """One row of each near-duplicate component of ``docs``, with all its columns.
 
-    Different texts under one doc_id are documents of their own, so each is
-    judged by its own component.  Rows without a doc_id always stay.
+    That is the row with the smallest doc_id; rows without one come last and
+    ties go by the hash of the text.  Different texts under one doc_id are
+    documents of their own, so each is judged by its own component.  Null texts
+    and texts without words are alike, so one of them stays; repeated rows count once.
     """
     version = F.xxhash64("text").alias("_version")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("id"), "_version")
     marked = settle(fingerprints(docs, words, version))
-    firsts = marked.where("doc_id IS NOT NULL").groupBy("fingerprint").agg(F.min(F.struct("doc_id", "_version")).alias("first"))
+    firsts = marked.groupBy("fingerprint").agg(F.min(place).alias("first"))
     stay = firsts.join(fingerprint_components(marked, bits), "fingerprint").groupBy("component").agg(F.min("first").alias("first"))
-    rows = without(docs, ["_id", "_version"]).where("doc_id IS NOT NULL").select("*", F.col("doc_id").alias("_id"), version)
-    kept = matching_once(rows, stay.select(F.col("first.doc_id").alias("_id"), "first._version"), ["_id", "_version"])
-    return kept.unionByName(without(docs, ["_id", "_version"]).where("doc_id IS NULL"))
+    keys = ["unnamed", "id", "_version"]
+    rows = docs.select(whole_row(docs), F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("id"), version)
+    return matching_once(rows, stay.select("first.*"), keys).select("_row.*")
 
 
 def simhash_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
