@@ -24,13 +24,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tideline.llm.common import settle, stored
+from tideline.llm.common import release_memory, settle, stored
 from tideline.llm.terms import ASCII_LETTERS, counted_terms, text_parts, text_runs
 from tideline.sources.tables import read_table
 
 MIN_DOCUMENTS = 3  # a term counts in a language from so many of its documents on
 LISTED_TERMS = 200
-SCALE = 1_000_000_000
+MERGED_COUNTS = 1_500_000  # counts that a task adds up before it passes them on
+COUNTS = ["group", "term", "n", "docs"]
 SHARD_POSTINGS = 200_000  # postings that one task multiplies, about
 
 
@@ -42,27 +43,46 @@ def term_letters(codes: np.ndarray) -> np.ndarray:
 def term_counts(docs: DataFrame) -> DataFrame:
     """(lang, source, term, n, docs): occurrences of each term in a source and the documents that have it."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers, waiting, size = {}, [], 0  # sources by number; counts not yet passed on
+
+        def merged() -> pa.Table:
+            return pa.concat_tables(waiting).group_by(["group", "term"]).aggregate([("n", "sum"), ("docs", "sum")]).rename_columns(COUNTS)
+
+        def named(table: pa.Table) -> list[pa.RecordBatch]:
+            names = [pa.array([k[i] for k in numbers], pa.string()).take(table["group"].combine_chunks()) for i in (0, 1)]
+            columns = [*names, table["term"].cast(pa.string()), table["n"], table["docs"]]
+            return pa.table(columns, names=["lang", "source", *COUNTS[1:]]).to_batches(max_chunksize=50_000)
+
         for part in text_parts(batches):
             texts, terms, n, names = counted_terms(*text_runs(part["text"], term_letters))
-            groups = pa.StructArray.from_arrays([part["lang"], part["source"]], names=["lang", "source"]).to_pylist()
-            numbers = {}
-            group = np.array([numbers.setdefault((g["lang"], g["source"]), len(numbers)) for g in groups], np.int64)
+            groups = zip(part["lang"].to_pylist(), part["source"].to_pylist())
+            group = np.array([numbers.setdefault(g, len(numbers)) for g in groups], np.int64)
             width = max(len(names), 1)
             keys, at = np.unique(group[texts] * width + terms, return_inverse=True)
-            of = pa.array(keys // width)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([k[0] for k in numbers], pa.string()).take(of), pa.array([k[1] for k in numbers], pa.string()).take(of),
-                 names.cast(pa.string()).take(pa.array(keys % width)),
-                 pa.array(np.bincount(at, n, len(keys)).astype(np.int64)), pa.array(np.bincount(at, minlength=len(keys)))],
-                names=["lang", "source", "term", "n", "docs"])
+            waiting.append(pa.table([keys // width, names.take(pa.array(keys % width)), np.bincount(at, n, len(keys)).astype(np.int64),
+                                     np.bincount(at, minlength=len(keys))], names=COUNTS))
+            size += len(keys)
+            if size > MERGED_COUNTS:
+                waiting = [merged()]
+                size = waiting[0].num_rows
+                if size > MERGED_COUNTS // 2:
+                    yield from named(waiting.pop())
+                    size = 0
+        if waiting:
+            yield from named(merged())
+        release_memory()
 
     found = docs.select("lang", "source", "text").mapInArrow(count, "lang string, source string, term string, n long, docs long")
     return found.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
 
 
 def share(n, total) -> F.Column:
-    """1 + floor(SCALE (n + 1) / total), exact for counts of any size."""
-    return 1 + F.call_function("div", (n + 1).cast("decimal(20,0)") * F.lit(SCALE).cast("decimal(10,0)"), total.cast("decimal(20,0)"))
+    """1 + floor(10^9 (n + 1) / total), by long division in thousands, so that it stays exact for counts up to 10^15."""
+    found, rest = F.lit(0).cast("long"), n + 1
+    for _ in range(3):
+        found = found * 1000 + F.call_function("div", rest * 1000, total)
+        rest = rest * 1000 % total
+    return found + 1
 
 
 def distance(p, q) -> F.Column:
@@ -160,7 +180,7 @@ def audit_sources(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, listed: i
     docs = docs.select(F.coalesce("lang", F.lit("")).alias("lang"), F.coalesce("source", F.lit("")).alias("source"), "text")
     counts = stored(term_counts(docs))
     terms = settle(counts.groupBy("lang", "term").agg(F.sum("docs").alias("docs"), F.sum("n").alias("all")).where(F.col("docs") >= min_documents))
-    kept = stored(counts.drop("docs").join(terms.drop("docs"), ["lang", "term"]))
+    kept = counts.drop("docs").join(terms.drop("docs"), ["lang", "term"])
     groups = settle(source_groups(docs, kept, terms))
     postings = stored(kept.join(groups, ["lang", "source"]).select(
         "lang", "source", "term", "number", "lacking", share(F.col("n"), F.col("total")).alias("share"),
