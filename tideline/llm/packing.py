@@ -29,7 +29,7 @@ WINDOW = 4096
 END_ID = 2
 SHARD_PIECES = 50_000
 CACHED_WORDS = 250_000  # words whose ids a worker remembers before it starts afresh
-BYTES_AT_ONCE = 4_000_000  # of text that a task tokenises in one go
+BYTES_AT_ONCE = 2_000_000  # of text that a task tokenises in one go
 MARK = "\x1e"  # set between words that are encoded in one go
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
