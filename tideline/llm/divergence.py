@@ -178,9 +178,10 @@ def audit_sources(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, listed: i
     of their own.
     """
     docs = docs.select(F.coalesce("lang", F.lit("")).alias("lang"), F.coalesce("source", F.lit("")).alias("source"), "text")
-    counts = stored(term_counts(docs))
-    terms = settle(counts.groupBy("lang", "term").agg(F.sum("docs").alias("docs"), F.sum("n").alias("all")).where(F.col("docs") >= min_documents))
-    kept = counts.drop("docs").join(terms.drop("docs"), ["lang", "term"])
+    # the term-major index: a row per kept term with the sources that have it
+    by_term = term_counts(docs).groupBy("lang", "term").agg(F.sum("docs").alias("docs"), F.sum("n").alias("all"), F.collect_list(F.struct("source", "n")).alias("having"))
+    terms = stored(by_term.where(F.col("docs") >= min_documents).drop("docs"))
+    kept = terms.select("lang", "term", "all", F.inline("having"))
     groups = settle(source_groups(docs, kept, terms))
     postings = stored(kept.join(groups, ["lang", "source"]).select(
         "lang", "source", "term", "number", "lacking", share(F.col("n"), F.col("total")).alias("share"),
