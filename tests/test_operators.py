@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from tideline.operators import first_delivery, latest_version, lower_median, percent_rank_avg
 from tideline.operators.graph import both_directions, connected_components, pagerank, triangle_counts
 from tideline.operators.metrics import binary_metrics, exact_percentiles
-from tideline.operators.outliers import exact_knn, fit_isolation_forest, score_isolation_forest
+from tideline.operators.neighbours import exact_knn
+from tideline.operators.outliers import fit_isolation_forest, score_isolation_forest
 from tideline.operators.sampling import mark_smallest
 
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
