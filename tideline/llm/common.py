@@ -17,6 +17,7 @@ from tideline.session import ensure_checkpoint_dir
 SPACES = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
 NO_ID = -(2**63)  # stands for a null doc_id where keys are compared
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def settle(df: DataFrame) -> DataFrame:
@@ -29,10 +30,21 @@ def settle(df: DataFrame) -> DataFrame:
 
 
 def stored(df: DataFrame) -> DataFrame:
-    """Like ``settle`` for wide or long tables: written as compressed Parquet and read again."""
+    """Like ``settle`` for wide or long tables: written as compressed Parquet and read again.
+
+    The shuffle files that led to the table are removed once it is written.
+    """
     spark = df.sparkSession
     path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/table-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP, None)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.parquet(path)
 
 

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.llm.common import SPACES, settle, stored
+from tideline.llm.common import SPACES, stored
 from tideline.sources.tables import read_table
 
 MIN_WORDS = 8  # shorter lines only count as repeated when they are equal
@@ -113,11 +113,12 @@ def with_document(docs: DataFrame, more: DataFrame) -> DataFrame:
 
 def earlier_near_lines(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     """Lines of ``distinct`` (line, first, size, halves) that a near duplicate precedes: (line,)."""
-    halves = distinct.where(F.col("size") >= MIN_WORDS - 1).select("line", "first", F.explode("halves").alias("half"))
+    halves = distinct.where(F.col("size") >= MIN_WORDS - 1).select("line", F.explode("halves").alias("half"))
     common = halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    likely = lines_at(docs, halves.join(common, "half").select("line", "first").distinct()).dropDuplicates(["line"])
+    shared = halves.join(common, "half").select("line").distinct()
+    likely = lines_at(docs, distinct.select("line", "first").join(shared, "line", "left_semi")).dropDuplicates(["line"])
     # ranks follow the order of the lines and are all that the many variants have to carry
-    likely = settle(likely.orderBy("first").select("line", "words", F.monotonically_increasing_id().alias("rank")))
+    likely = stored(likely.orderBy("first").select("line", "words", F.monotonically_increasing_id().alias("rank")))
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -145,7 +146,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """Places of the lines of ``docs`` that an equal or near-equal line precedes: doc_id, version and numbers (from 0)."""
     lines = stored(document_lines(docs))
     distinct = stored(lines.groupBy("line").agg(F.min("place").alias("first"), F.first("size").alias("size"), F.first("halves").alias("halves")))
-    late = earlier_near_lines(docs, distinct).withColumn("late", F.lit(True))
+    late = stored(earlier_near_lines(docs, distinct)).withColumn("late", F.lit(True))
     firsts = distinct.select("line", "first").join(late, "line", "left")
     dropped = lines.select("place", "line").join(firsts, "line").where(F.col("late").isNotNull() | (F.col("place") > F.col("first")))
     return dropped.groupBy("place.doc_id", "place.version").agg(F.collect_set("place.number").alias("numbers"))
