@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tideline.functions import clamp, greatest_strict, least_strict, lookup, norm_text
@@ -243,6 +243,26 @@ def daily_active_players_approx(spark: SparkSession, root: str) -> DataFrame:
     return daily_active_history(read_table(spark, root, "player_events"))
 
 
+def player_sketches(events: DataFrame) -> DataFrame:
+    """(event_date, game_title, players): a sketch of each day's distinct players, at most 64 KB, to be stored.
+
+    ``players_of`` merges the sketches of any days, so no period needs the events again.
+    """
+    return (events.where("timestamp IS NOT NULL AND player_id IS NOT NULL").groupBy(F.to_date("timestamp").alias("event_date"), "game_title")
+            .agg(F.hll_sketch_agg("player_id", 16).alias("players")))
+
+
+def players_of(sketches: DataFrame, *group: str | Column) -> DataFrame:
+    """Distinct players of each ``group`` of days and games, estimated within 2 percent."""
+    return sketches.groupBy(*group).agg(F.hll_sketch_estimate(F.hll_union_agg("players")).alias("players"))
+
+
+def monthly_players_estimate(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct players per month and game, from daily sketches."""
+    month = F.trunc("event_date", "month").alias("month")
+    return players_of(player_sketches(read_table(spark, root, "player_events")), month, "game_title")
+
+
 # ------------------------------------------------------------------ growth
 
 def rolling_players(events: DataFrame) -> DataFrame:

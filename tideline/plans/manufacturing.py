@@ -342,6 +342,9 @@ def erp_orders_upsert(spark: SparkSession, root: str, warehouse: str | None = No
     return merge_table(orders.select(*ORDER_COLUMNS), os.path.join(warehouse, "silver", "current_orders"), "order_id")
 
 
+MOST_STOCK = 2**31 - 1  # a stock beyond this is reported as this
+
+
 def enrich_orders(orders: DataFrame, as_of: dt.date = DEFAULT_AS_OF, consumption: float = 0.02) -> DataFrame:
     """Running stock per (site, component), days of stock left and a status."""
     dated = F.col("order_date").isNotNull()
@@ -355,9 +358,9 @@ def enrich_orders(orders: DataFrame, as_of: dt.date = DEFAULT_AS_OF, consumption
     rate_dec = F.lit(consumption).cast("decimal(10,6)")
     cum_dec = F.col("_cum").cast("decimal(28,0)")
     days = F.datediff(F.lit(as_of), F.col("order_date")).cast("decimal(10,0)")
-    consumed = F.round(cum_dec * rate_dec * days, 0).cast("int")
+    consumed = F.round(cum_dec * rate_dec * days, 0)
     df = df.withColumn("_consumed", consumed)
-    stock = F.when(dated, greatest_strict(F.col("_cum") - F.col("_consumed"), 0).cast("int"))
+    stock = F.when(dated, F.least(greatest_strict(cum_dec - F.col("_consumed"), 0), F.lit(MOST_STOCK)).cast("int"))
     df = df.withColumn("current_stock", stock)
     rate = F.greatest(F.round(cum_dec * rate_dec, 2), F.lit(1).cast("decimal(10,2)"))
     days = F.when(dated, F.round(F.col("current_stock").cast("decimal(28,0)") / rate, 0).cast("int"))
