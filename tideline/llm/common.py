@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import ctypes
-import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -11,13 +10,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tideline.session import ensure_checkpoint_dir
+from tideline.session import ensure_checkpoint_dir, stored
 
 # ASCII white space and runs of anything else, as Java regular expressions.
 SPACES = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
 NO_ID = -(2**63)  # stands for a null doc_id where keys are compared
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def settle(df: DataFrame) -> DataFrame:
@@ -29,25 +27,6 @@ def settle(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """Like ``settle`` for wide or long tables: written as compressed Parquet and read again.
-
-    The shuffle files that led to the table are removed once it is written.
-    """
-    spark = df.sparkSession
-    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/table-{uuid.uuid4().hex}"
-    before = spark.conf.get(SHUFFLE_CLEANUP, None)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
-    try:
-        df.write.parquet(path)
-    finally:
-        if before is None:
-            spark.conf.unset(SHUFFLE_CLEANUP)
-        else:
-            spark.conf.set(SHUFFLE_CLEANUP, before)
-    return spark.read.parquet(path)
-
-
 def release_memory() -> None:
     """Give freed memory back to the system; for the end of tasks, as later stages run in the same Python workers."""
     pa.default_memory_pool().release_unused()
