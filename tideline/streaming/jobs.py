@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -46,8 +47,11 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Replace this batch's partition of the table (idempotent under replay)."""
-    (df.withColumn(BATCH_COL, F.lit(batch_id)).write.mode("overwrite")
+    """Replace this batch's partition of the table (idempotent under replay).
+
+    Micro-batches do not merge small shuffle partitions by themselves; one file per core is enough.
+    """
+    (df.coalesce(df.sparkSession.sparkContext.defaultParallelism).withColumn(BATCH_COL, F.lit(batch_id)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH_COL).parquet(path))
 
 
@@ -164,11 +168,20 @@ def bronze_stream(spark: SparkSession, source_dir: str, schema: T.StructType, wa
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = new_deliveries(batch, earlier_rows(spark, log_path, batch_id), ["file_name", "line_no"],
                                "arrived_at", None)
-        classified = landing.classify_lines(fresh).withColumn("_ingested_at", F.current_timestamp()).persist()
-        for source in landing.SOURCE_SCHEMAS:
-            rows = landing.parse_source(classified, source).withColumn("_ingested_at", F.current_timestamp())
-            write_batch(rows, os.path.join(warehouse, source), batch_id)
-        write_batch(landing.quarantine(classified), os.path.join(warehouse, "_quarantine"), batch_id)
+        classified = landing.classify_lines(fresh).withColumn("_ingested_at", F.current_timestamp())
+        classified = classified.coalesce(spark.sparkContext.defaultParallelism).persist()
+        arrived = {r["source"] for r in classified.select("source").distinct().collect()}
+
+        def write(table: str) -> None:
+            rows = landing.quarantine(classified) if table == "_quarantine" else landing.parse_source(
+                classified, table).withColumn("_ingested_at", F.current_timestamp())
+            write_batch(rows, os.path.join(warehouse, table), batch_id)
+
+        # the tables are small and independent, so they are planned and written side by side
+        tables = [s for s in landing.SOURCE_SCHEMAS if s in arrived] + ["_quarantine"]
+        with ThreadPoolExecutor(len(tables)) as pool:
+            list(pool.map(write, tables))
+        # the log comes last: what it lists is in the tables
         write_batch(classified.select("source", "file_name", "line_no", "arrived_at", "_reason"), log_path, batch_id)
         classified.unpersist()
 
