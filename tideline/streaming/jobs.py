@@ -244,65 +244,68 @@ VELOCITY_LATE_LIMIT = dt.timedelta(days=6)
 VELOCITY_COLUMNS = ["transaction_id", "customer_id", "timestamp", "velocity_1h", "time_since_last_txn"]
 
 
-def _velocity_for(staged: DataFrame, pending: DataFrame) -> DataFrame:
-    """Velocity and gap of the pending transactions from the staged history."""
-    cust = pending.select("customer_id").distinct()
-    low = pending.agg(F.min("timestamp").alias("m")).first()["m"]
-    if low is None:
-        return pending.select(*VELOCITY_COLUMNS[:3], F.lit(None).cast("int").alias("velocity_1h"),
-                              F.lit(None).cast("int").alias("time_since_last_txn"))
-    start = low - dt.timedelta(hours=1)
-    mine = staged.join(cust, staged["customer_id"].eqNullSafe(cust["customer_id"]), "left_semi")
-    window_rows = mine.where(F.col("timestamp") >= F.lit(start)).select("transaction_id", "customer_id", "timestamp")
-    before = (mine.where(F.col("timestamp") < F.lit(start)).groupBy("customer_id")
-              .agg(F.max_by(F.struct("transaction_id", "timestamp"), F.struct("timestamp", "transaction_id")).alias("p"))
-              .select("p.transaction_id", "customer_id", "p.timestamp"))
-    hist = window_rows.unionByName(before).withColumn("_sec", F.col("timestamp").cast("long"))
+def _with_velocity(txns: DataFrame) -> DataFrame:
+    """Velocity and gap of every transaction among ``txns``, and the time of the customer's next one."""
+    rows = txns.withColumn("_sec", F.col("timestamp").cast("long"))
     by_time = Window.partitionBy("customer_id").orderBy("_sec")
     by_order = Window.partitionBy("customer_id").orderBy("timestamp", "transaction_id")
-    feats = hist.select(
-        "transaction_id", "customer_id", "timestamp",
-        F.count("*").over(by_time.rangeBetween(-3600, 0)).cast("int").alias("velocity_1h"),
+    return rows.select(
+        *txns.columns, F.count("*").over(by_time.rangeBetween(-3600, 0)).cast("int").alias("velocity_1h"),
         F.coalesce(F.col("_sec") - F.lag("_sec").over(by_order), F.lit(FIRST_TXN_GAP_SEC)).cast("int")
-        .alias("time_since_last_txn"))
-    return feats.join(pending.select("transaction_id"), "transaction_id", "left_semi")
+        .alias("time_since_last_txn"), F.lead("timestamp").over(by_order).alias("_next"))
+
+
+FINAL_PASS = 1 << 30  # batch number of the rows that still wait when the input ends
 
 
 def velocity_stream(spark: SparkSession, source_dir: str, schema: T.StructType, work_dir: str, checkpoint: str,
                     files_per_batch: int = 1) -> None:
     """Per-customer one-hour velocity and gap, emitted once the watermark passes a transaction.
 
-    Included transactions (ingested at most six days after their time, each
-    transaction_id once) are staged per batch.  The watermark is the latest
-    staged time minus six days; transactions at or before it can no longer
-    gain earlier neighbours, so their figures are final and are emitted.
-    What remains when the input is exhausted is emitted by a final pass.
+    Included transactions are ingested at most six days after their time, so
+    none can come whose time is before the latest ingestion minus six days, the
+    watermark.  Earlier transactions can no longer gain neighbours and are
+    emitted.  Kept for the next batch are the transactions since an hour before
+    the watermark and each customer's latest one before that.  What still waits
+    when the input is exhausted is emitted by a final pass.
     """
-    staging = os.path.join(work_dir, "staged")
-    output = os.path.join(work_dir, "emitted")
-
-    def emit(batch_id: int, final: bool) -> None:
-        staged = spark.read.parquet(staging).drop(BATCH_COL)
-        pending = staged
-        if not final:
-            wm = staged.agg(F.max("timestamp").alias("m")).first()["m"]
-            pending = staged.where(F.col("timestamp") <= F.lit(wm - VELOCITY_LATE_LIMIT))
-        done = earlier_rows(spark, output, batch_id)
-        if done is not None:
-            pending = pending.join(done.select("transaction_id"), "transaction_id", "left_anti")
-        write_batch(_velocity_for(staged, pending), output, batch_id)
+    seen, kept, output = (os.path.join(work_dir, d) for d in ("seen", "kept", "emitted"))
+    columns = ["transaction_id", "customer_id", "timestamp", "_ingested_at"]
+
+    def last_kept(batch_id: int) -> DataFrame | None:
+        """What the batch before kept."""
+        if not table_exists(spark, kept):
+            return None
+        rows = spark.read.parquet(kept).where(F.col(BATCH_COL) < batch_id)
+        return rows.where(F.col(BATCH_COL) == F.lit(rows.agg(F.max(BATCH_COL)).first()[0])).drop(BATCH_COL)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        included = batch.where(F.col("_ingested_at") <= F.col("timestamp") + F.expr("INTERVAL 6 DAYS"))
-        fresh = new_deliveries(included, earlier_rows(spark, staging, batch_id), "transaction_id", "_ingested_at",
-                               None)
-        write_batch(fresh.select("transaction_id", "customer_id", "timestamp", "_ingested_at"), staging, batch_id)
-        emit(batch_id, final=False)
+        included = batch.select(*columns).where(F.col("_ingested_at") <= F.col("timestamp") + F.expr("INTERVAL 6 DAYS"))
+        fresh = new_deliveries(included, earlier_rows(spark, seen, batch_id), "transaction_id", "_ingested_at", None).persist()
+        write_batch(fresh.select("transaction_id"), seen, batch_id)
+        txns, before = fresh.withColumn("emitted", F.lit(False)), last_kept(batch_id)
+        txns = txns if before is None else txns.unionByName(before)
+        latest = txns.agg(F.max("_ingested_at")).first()[0]
+        if latest is not None:
+            watermark = F.lit(latest - VELOCITY_LATE_LIMIT)
+            needed = F.lit(latest - VELOCITY_LATE_LIMIT - dt.timedelta(seconds=3601))
+            rows = _with_velocity(txns).persist()
+            write_batch(rows.where(~F.col("emitted") & (F.col("timestamp") < watermark)).select(*VELOCITY_COLUMNS), output, batch_id)
+            still = rows.where((F.col("timestamp") >= needed) | F.col("_next").isNull() | (F.col("_next") >= needed))
+            write_batch(still.select(*columns, (F.col("timestamp") < watermark).alias("emitted")), kept, batch_id)
+            rows.unpersist()
+        fresh.unpersist()
 
     run_available(file_stream(spark, source_dir, schema, files_per_batch), checkpoint, handle)
-    if table_exists(spark, staging):
-        emit(1 << 30, final=True)
+    waiting = last_kept(FINAL_PASS)
+    if waiting is not None:
+        write_batch(_with_velocity(waiting).where("NOT emitted").select(*VELOCITY_COLUMNS), output, FINAL_PASS)
 
 
 def velocity_result(spark: SparkSession, work_dir: str) -> DataFrame:
-    return read_table(spark, os.path.join(work_dir, "emitted"), VELOCITY_COLUMNS)
+    """Every transaction once, also while a later run is replacing the rows of the final pass."""
+    rows = spark.read.parquet(os.path.join(work_dir, "emitted"))
+    waiting, settled = rows.where(F.col(BATCH_COL) == FINAL_PASS), rows.where(F.col(BATCH_COL) < FINAL_PASS)
+    since = waiting.agg(F.min("timestamp")).first()[0]
+    replaced = settled.where(F.col("timestamp") >= F.lit(since)).select("transaction_id")
+    return settled.unionByName(waiting.join(replaced, "transaction_id", "left_anti")).select(*VELOCITY_COLUMNS)
